@@ -26,19 +26,33 @@ NOT_AN_OBJECT = "body is not a JSON object with unique member names"
 
 VARIANT = "__v"
 
-_NUMBER_TYPES = ("BIGINT", "DOUBLE", "DECIMAL")
+
+
+# JSON kind from the first character of a node's JSON text.
+_KINDS = {'"': "STRING", "{": "OBJECT", "[": "ARRAY", "n": "NULL", "t": "BOOLEAN", "f": "BOOLEAN",
+          "-": "NUMBER", **{str(d): "NUMBER" for d in range(10)}}
+
+
+def _kind_of(node: Column) -> Column:
+    """JSON kind of a variant node: STRING, OBJECT, ARRAY, NULL, BOOLEAN or
+    NUMBER; SQL NULL when the node is absent.
+
+    The first character of the node's JSON text decides, looked up in a
+    constant map, so the node is serialised once.  (``schema_of_variant``
+    names the type too, but builds a full schema string per row and costs
+    several times the parse itself.)"""
+    kinds = F.create_map(*[F.lit(x) for kv in _KINDS.items() for x in kv])
+    return F.try_element_at(kinds, F.substring(F.to_json(node), 1, 1))
 
 
 def json_type(v: Column, path: str) -> Column:
-    """JSON type name at ``path``: STRING, BIGINT, DOUBLE, DECIMAL, OBJECT,
-    ARRAY, BOOLEAN, VOID (JSON null); SQL NULL when the member is absent."""
-    node = F.try_variant_get(v, path, "variant")
-    name = F.schema_of_variant(node)
-    return F.when(node.isNotNull(),
-                  F.when(name.startswith("OBJECT"), F.lit("OBJECT"))
-                  .when(name.startswith("ARRAY"), F.lit("ARRAY"))
-                  .when(name.startswith("DECIMAL"), F.lit("DECIMAL"))
-                  .otherwise(name))
+    """JSON kind at ``path`` (see :func:`_kind_of`); SQL NULL when absent."""
+    return _kind_of(F.try_variant_get(v, path, "variant"))
+
+
+def is_object_text(body: Column) -> Column:
+    """True when JSON text (already known to parse) is an object."""
+    return body.rlike(r"^[ \t\r\n]*\{")
 
 
 def with_variant(df: DataFrame, body: str = "body") -> DataFrame:
@@ -46,16 +60,25 @@ def with_variant(df: DataFrame, body: str = "body") -> DataFrame:
     return df.withColumn(VARIANT, F.try_parse_json(F.col(body)))
 
 
-def rejection_reason(v: Column) -> Column:
+def rejection_reason(v: Column, body: Column) -> Column:
     """NULL for a valid envelope, else the first failed rule."""
-    out = F.when(v.isNull() | (json_type(v, "$") != F.lit("OBJECT")), F.lit(NOT_AN_OBJECT))
+    out = F.when(v.isNull() | ~is_object_text(body), F.lit(NOT_AN_OBJECT))
     for reason, path, kind in ENVELOPE_RULES:
         t = json_type(v, path)
-        bad = t.isNull() if kind is None else (t.isNull() | (t != F.lit(kind)))
+        bad = t.isNull() if kind is None else ~F.coalesce(t == F.lit(kind), F.lit(False))
         out = out.when(bad, F.lit(reason))
     return out
 
 
+def derive(df: DataFrame, columns: list[Column]) -> DataFrame:
+    """Add derived columns, each computed once per row.
+
+    The columns come out of a generator (``inline`` of a one-element
+    array), not a projection: a later filter on them cannot be pushed below
+    it, so the JSON work is never repeated inside the filter."""
+    return df.select("*", F.inline(F.array(F.struct(*columns))))
+
+
 def landing_keys(v: Column, body: Column) -> list[Column]:
     """Landing key of a valid envelope: ano, uf, data, evento_id (all text).
 
@@ -74,17 +97,18 @@ def landing_keys(v: Column, body: Column) -> list[Column]:
 def validate(messages: DataFrame, body: str = "body") -> DataFrame:
     """Every message with ``valid`` and ``reason`` (NULL when valid)."""
     m = with_variant(messages, body)
-    reason = rejection_reason(F.col(VARIANT))
-    return m.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull())
+    reason = rejection_reason(F.col(VARIANT), F.col(body))
+    return derive(m, [reason.alias("reason")]).withColumn("valid", F.col("reason").isNull())
 
 
 def valid_events(messages: DataFrame, body: str = "body") -> DataFrame:
     """Valid messages with their landing key and event timestamp text."""
-    v = validate(messages, body).where(F.col("valid"))
-    keys = landing_keys(F.col(VARIANT), F.col(body))
-    return v.select("*", *keys,
-                    F.try_variant_get(F.col(VARIANT), "$.timestamp", "string").alias("event_ts")
-                    ).drop(VARIANT, "reason", "valid")
+    m = with_variant(messages, body)
+    v = F.col(VARIANT)
+    out = derive(m, [rejection_reason(v, F.col(body)).alias("reason"),
+                     *landing_keys(v, F.col(body)),
+                     F.try_variant_get(v, "$.timestamp", "string").alias("event_ts")])
+    return out.where(F.col("reason").isNull()).drop(VARIANT, "reason")
 
 
 def _text(v: Column, path: str) -> Column:
@@ -92,15 +116,13 @@ def _text(v: Column, path: str) -> Column:
 
 
 def _number(v: Column, path: str) -> Column:
-    return F.when(json_type(v, path).isin(*_NUMBER_TYPES), F.try_variant_get(v, path, "double"))
+    return F.when(json_type(v, path) == F.lit("NUMBER"), F.try_variant_get(v, path, "double"))
 
 
 def _whole(v: Column, path: str) -> Column:
-    t = json_type(v, path)
-    as_double = F.try_variant_get(v, path, "double")
-    return (F.when(t == F.lit("BIGINT"), F.try_variant_get(v, path, "long"))
-            .when(t.isin("DOUBLE", "DECIMAL") & (as_double == F.floor(as_double)),
-                  F.try_variant_get(v, path, "long")))
+    whole = F.try_variant_get(v, path, "long")
+    exact = F.try_variant_get(v, path, "double") == whole.cast("double")
+    return F.when((json_type(v, path) == F.lit("NUMBER")) & exact, whole)
 
 
 def parse_events(messages: DataFrame, body: str = "body") -> DataFrame:
@@ -108,8 +130,8 @@ def parse_events(messages: DataFrame, body: str = "body") -> DataFrame:
     member names; a field of the wrong JSON type, or absent, is NULL."""
     m = with_variant(messages, body)
     v = F.col(VARIANT)
-    return m.where(v.isNotNull() & (json_type(v, "$") == F.lit("OBJECT"))).select(
-        "message_id", "sent_ts",
+    fields = derive(m, [
+        (v.isNotNull() & is_object_text(F.col(body))).alias("__object"),
         _text(v, "$.evento_id").alias("evento_id"),
         _text(v, "$.timestamp").alias("event_ts"),
         _text(v, "$.tipo").alias("tipo"),
@@ -121,4 +143,7 @@ def parse_events(messages: DataFrame, body: str = "body") -> DataFrame:
         _number(v, "$.dados.media_portugues").alias("media_portugues"),
         _whole(v, "$.dados.total_alunos_avaliados").alias("total_alunos_avaliados"),
         _text(v, "$.dados.fonte").alias("fonte"),
-    )
+    ])
+    return fields.where(F.col("__object")).select(
+        "message_id", "sent_ts", "evento_id", "event_ts", "tipo", "nota", "ano", "sigla_uf",
+        "rede", "taxa_alfabetizacao", "media_portugues", "total_alunos_avaliados", "fonte")
