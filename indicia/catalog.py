@@ -328,3 +328,17 @@ def snapshot_write_municipal(spark: SparkSession, source_dir: str) -> DataFrame:
                    cleaning.MUNICIPAL_RESULTS, "2024-07-01")
     return read_snapshot(spark, root, cleaning.MUNICIPAL_RESULTS, "2024-07-01")
 
+
+
+# --- models -------------------------------------------------------------------
+
+def forecast_municipal_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    from indicia.models import forecast_municipal_rate as forecast
+
+    return forecast(silver_municipalities(spark, source_dir), clean_state_results(spark, source_dir))
+
+
+def cluster_municipal_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    from indicia.models import cluster_municipal_profiles as profiles
+
+    return profiles(silver_municipalities(spark, source_dir))

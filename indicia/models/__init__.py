@@ -1 +1,18 @@
 """Models over gold data: rate forecasts and municipal profiles."""
+
+from indicia.models.forecast import STATE_CODES, forecast_municipal_rate
+from indicia.models.profiles import (
+    assign_profiles,
+    cluster_municipal_profiles,
+    fit_profiles,
+    profile_features,
+)
+
+__all__ = [
+    "STATE_CODES",
+    "assign_profiles",
+    "cluster_municipal_profiles",
+    "fit_profiles",
+    "forecast_municipal_rate",
+    "profile_features",
+]

@@ -70,31 +70,50 @@ def path_bytes(spark: SparkSession, path: str) -> int:
     return int(fs.getContentSummary(p).getLength())
 
 
+def snapshot_dates(spark: SparkSession, root: str, table: str,
+                   date_col: str = BRONZE_DATE) -> list[str]:
+    """Dates that have a snapshot folder, from file-system metadata only."""
+    base = f"{root.rstrip('/')}/{table}"
+    if not path_exists(spark, base):
+        return []
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(base)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    prefix = f"{date_col}="
+    return sorted(st.getPath().getName()[len(prefix):] for st in fs.listStatus(p)
+                  if st.isDirectory() and st.getPath().getName().startswith(prefix))
+
+
 def snapshot_history(spark: SparkSession, root: str, tables: list[str],
                      date_col: str = BRONZE_DATE) -> DataFrame:
     """Rows per table and snapshot date still kept under ``root``.
 
-    Partition discovery lists the dates; only row counts are read, so the
-    scan touches Parquet footers, not column data.
+    The dates come from listing the snapshot folders (an empty snapshot
+    still counts, with 0 rows); the row counts from one scan per table that
+    needs no column data.
     """
+    schema = T.StructType([T.StructField("table_name", T.StringType()),
+                           T.StructField("snapshot_date", T.DateType()),
+                           T.StructField("rows", T.LongType())])
+    listed = [(t, dt.date.fromisoformat(d)) for t in tables
+              for d in snapshot_dates(spark, root, t, date_col)]
+    if not listed:
+        return spark.createDataFrame([], schema)
+    dates = spark.createDataFrame(listed, "table_name string, snapshot_date date")
     parts = []
-    for table in tables:
+    for table in sorted({t for t, _ in listed}):
         base = f"{root.rstrip('/')}/{table}"
-        if not path_exists(spark, base):
-            continue
         df = spark.read.option("basePath", base).parquet(base)
         parts.append(df.groupBy(F.col(date_col).cast("date").alias("snapshot_date"))
                      .agg(F.count(F.lit(1)).alias("rows"))
                      .select(F.lit(table).alias("table_name"), "snapshot_date", "rows"))
-    if not parts:
-        schema = T.StructType([T.StructField("table_name", T.StringType()),
-                               T.StructField("snapshot_date", T.DateType()),
-                               T.StructField("rows", T.LongType())])
-        return spark.createDataFrame([], schema)
-    out = parts[0]
+    counts = parts[0]
     for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        counts = counts.unionByName(p)
+    # One row per listed snapshot: the date table is bounded by the folders.
+    return (dates.join(counts, ["table_name", "snapshot_date"], "left")
+            .select("table_name", "snapshot_date",
+                    F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows")))
 
 
 AUDIT_SCHEMA = T.StructType([
