@@ -79,3 +79,38 @@ def alarm_state_history(points: DataFrame, namespace: str = PRODUCTION_NAMESPACE
     return (with_prev.select("alarm_name", F.explode(events).alias("e"))
             .where(F.col("e").isNotNull())
             .select("alarm_name", "e.hour_start", "e.state"))
+
+
+def hourly_alarm_stream(points: DataFrame, metric: str, stat: str, op: str, threshold: float,
+                        stat_name: str, namespace: str = PRODUCTION_NAMESPACE,
+                        lateness: str = "2 hours") -> DataFrame:
+    """The hourly alarm over a stream of metric points.
+
+    Run it in ``update`` output mode: each trigger re-emits the hours whose
+    statistic changed, so an hour fires as soon as its points arrive (append
+    mode would hold every hour back until the watermark passes it).  The
+    watermark bounds the state kept per hour; points later than
+    ``lateness`` are left to the batch evaluation over the metric table.
+    """
+    hour = F.window("ts", "1 hour")
+    g = (points.where((F.col("namespace") == F.lit(namespace)) & (F.col("metric_name") == F.lit(metric)))
+         .withWatermark("ts", lateness)
+         .groupBy(hour.alias("w"))
+         .agg(F.count(F.lit(1)).alias("points"), _STATS[stat]("value").alias(stat_name)))
+    return g.select(F.col("w.start").alias("hour_start"), "points", stat_name,
+                    F.coalesce(_OPS[op](F.col(stat_name), F.lit(threshold)), F.lit(False))
+                    .alias("firing"))
+
+
+def alarm_quality_stream(points: DataFrame, namespace: str = PRODUCTION_NAMESPACE,
+                         lateness: str = "2 hours") -> DataFrame:
+    """Quality alarm over a metric stream (see :func:`hourly_alarm_stream`)."""
+    _, metric, stat, op, thr, col = QUALITY_ALARM
+    return hourly_alarm_stream(points, metric, stat, op, thr, col, namespace, lateness)
+
+
+def alarm_ingest_stream(points: DataFrame, namespace: str = PRODUCTION_NAMESPACE,
+                        lateness: str = "2 hours") -> DataFrame:
+    """Ingest alarm over a metric stream (see :func:`hourly_alarm_stream`)."""
+    _, metric, stat, op, thr, col = INGEST_ALARM
+    return hourly_alarm_stream(points, metric, stat, op, thr, col, namespace, lateness)

@@ -90,9 +90,12 @@ def rank_desc_by_values(df: DataFrame, value: str, group: Sequence[str],
     (group, value).  No task ever sorts a whole group's rows, and a hot
     (group, value) pair is split by adaptive skew-join handling.
     """
-    counts = (df.where(F.col(value).isNotNull())
-              .groupBy(*group, value).agg(F.count(F.lit(1)).alias("__n")))
-    w = (Window.partitionBy(*group).orderBy(F.col(value).desc())
+    # The NULL value keeps its own group here (it sorts last, so it never
+    # counts as a higher value, and never matches in the join back): with no
+    # filter in between, both branches share one plan below the aggregate and
+    # Spark reuses that exchange instead of computing the input twice.
+    counts = df.groupBy(*group, value).agg(F.count(F.lit(1)).alias("__n"))
+    w = (Window.partitionBy(*group).orderBy(F.col(value).desc_nulls_last())
          .rowsBetween(Window.unboundedPreceding, -1))
     ranks = counts.select(
         *[F.col(g).alias(f"__g_{i}") for i, g in enumerate(group)],
