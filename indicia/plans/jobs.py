@@ -9,7 +9,8 @@ attached to the writes, so no output is scanned twice.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -67,6 +68,13 @@ def _write(df: DataFrame, root: str, layer: str, table: str, date: dt.date, date
     df.write.mode("overwrite").parquet(snapshot_path(_layer(root, layer), table, date, date_col))
 
 
+def _side_by_side(tasks: list[Callable[[], tuple]]) -> list[tuple]:
+    """Run independent write jobs concurrently; results in task order."""
+    with ThreadPoolExecutor(max_workers=max(1, len(tasks))) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]
+
+
 def silver_tables(uf: DataFrame, meta_uf: DataFrame, municipio: DataFrame,
                   meta_municipio: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Silver states and municipalities from the four bronze tables."""
@@ -86,7 +94,6 @@ def silver_refresh(spark: SparkSession, root: str, run_date: dt.date | str) -> D
     bronze = {t: read_snapshot(spark, bronze_root(root), t, date, BRONZE_DATE)
               for t in (cleaning.STATE_RESULTS, cleaning.STATE_TARGETS,
                         cleaning.MUNICIPAL_RESULTS, cleaning.MUNICIPAL_TARGETS)}
-    summary = []
     plans = (
         (SILVER_STATES, cleaning.STATE_RESULTS, cleaning.STATE_TARGETS,
          cleaning.clean_state_results, cleaning.clean_state_targets, silver.silver_states),
@@ -94,13 +101,18 @@ def silver_refresh(spark: SparkSession, root: str, run_date: dt.date | str) -> D
          cleaning.clean_municipal_results, cleaning.clean_municipal_targets,
          silver.silver_municipalities),
     )
-    for name, res, tgt, clean_res, clean_tgt, join in plans:
-        raw, raw_obs = _counted(bronze[res])
-        clean, clean_obs = _counted(clean_res(raw))
-        out, out_obs = _counted(join(clean, clean_tgt(bronze[tgt])))
-        _write(out, root, SILVER, name, date, SILVER_DATE)
-        summary.append((name, int(raw_obs.get["rows"]), int(clean_obs.get["rows"]),
-                        int(out_obs.get["rows"])))
+
+    def build(name, res, tgt, clean_res, clean_tgt, join):
+        def run():
+            raw, raw_obs = _counted(bronze[res])
+            clean, clean_obs = _counted(clean_res(raw))
+            out, out_obs = _counted(join(clean, clean_tgt(bronze[tgt])))
+            _write(out, root, SILVER, name, date, SILVER_DATE)
+            return (name, int(raw_obs.get["rows"]), int(clean_obs.get["rows"]),
+                    int(out_obs.get["rows"]))
+        return run
+
+    summary = _side_by_side([build(*p) for p in plans])
     return spark.createDataFrame(summary, "silver_table string, bronze_rows long, clean_rows long, "
                                           "silver_rows long")
 
@@ -127,11 +139,15 @@ def gold_refresh(spark: SparkSession, root: str, run_date: dt.date | str) -> Dat
     """
     date = _date(run_date)
     states, municipalities = read_silver(spark, root, date)
-    summary = []
-    for name, df in gold_tables(states, municipalities).items():
-        out, obs = _counted(df)
-        _write(out, root, GOLD, name, date, GOLD_DATE)
-        summary.append((name, int(obs.get["rows"])))
+
+    def build(name, df):
+        def run():
+            out, obs = _counted(df)
+            _write(out, root, GOLD, name, date, GOLD_DATE)
+            return (name, int(obs.get["rows"]))
+        return run
+
+    summary = _side_by_side([build(n, df) for n, df in gold_tables(states, municipalities).items()])
     return spark.createDataFrame(summary, "gold_table string, rows long")
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import time
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -64,10 +65,12 @@ def bronze_batch_ingest(spark: SparkSession, manifest: Mapping[str, str], root:
     """
     if isinstance(run_date, str):
         run_date = dt.date.fromisoformat(run_date)
-    entries = []
-    for table, path in manifest.items():
-        entries.append(ingest_table(spark, table, path, root, run_date,
-                                    (schemas or {}).get(table)))
+    # Tables are independent: their Spark jobs run side by side, and the
+    # first failure (an unparsable file) is raised once all have settled.
+    with ThreadPoolExecutor(max_workers=max(1, min(len(manifest), 8))) as pool:
+        futures = [pool.submit(ingest_table, spark, table, path, root, run_date,
+                               (schemas or {}).get(table)) for table, path in manifest.items()]
+        entries = [f.result() for f in futures]
     append_audit(spark, root, [{**e, "origin": origin} for e in entries])
     return spark.createDataFrame(
         [tuple(e[f.name] for f in STATUS_SCHEMA.fields) for e in entries], STATUS_SCHEMA)

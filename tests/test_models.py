@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import scale_dir
+from support import scale_dir
 from indicia import catalog
 from indicia.models import STATE_CODES, assign_profiles, fit_profiles, profile_features
 

@@ -8,7 +8,7 @@ import os
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from conftest import assert_same_rows
+from support import assert_same_rows
 from indicia.monitoring import (
     METRIC_SCHEMA,
     alarm_ingest,

@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows
+from support import assert_same_rows
 from indicia.sources import (
     bronze_batch_ingest,
     bronze_root,

@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows
+from support import assert_same_rows
 from indicia.plans import analysis, cleaning, gold, silver
 from indicia.quality import check_completeness, check_duplicates, check_ranges
 from indicia.quality.suite import municipal_references
