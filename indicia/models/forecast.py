@@ -50,12 +50,11 @@ def forecast_municipal_rate(silver_municipalities: DataFrame, clean_state_result
     reduced first: the rate by its mean, the 2030 target by its maximum.
     """
     m = silver_municipalities.where(F.col(NETWORK) == F.lit(network))
-    per_year = (m.groupBy(MUNICIPALITY, YEAR)
-                .agg(F.avg(RATE).alias("rate"), F.max(TARGET_2030).alias("target")))
-    wide = (per_year.groupBy(MUNICIPALITY)
-            .agg(F.max(F.when(F.col(YEAR) == before, F.col("rate"))).alias("rate_before"),
-                 F.max(F.when(F.col(YEAR) == after, F.col("rate"))).alias("rate_after"),
-                 F.max(F.when(F.col(YEAR) == after, F.col("target"))).alias(TARGET_2030)))
+    # One aggregate (one shuffle on the id): conditional means per year.
+    wide = (m.groupBy(MUNICIPALITY)
+            .agg(F.avg(F.when(F.col(YEAR) == before, F.col(RATE))).alias("rate_before"),
+                 F.avg(F.when(F.col(YEAR) == after, F.col(RATE))).alias("rate_after"),
+                 F.max(F.when(F.col(YEAR) == after, F.col(TARGET_2030))).alias(TARGET_2030)))
     s = clean_state_results.where(F.col(NETWORK) == F.lit(network))
     states = (s.groupBy(STATE)
               .agg((F.avg(F.when(F.col(YEAR) == after, F.col(RATE)))
