@@ -1,11 +1,11 @@
 -- alarm_state_history: reference result in DuckDB SQL over the input tables, used to test the Spark query.
 WITH h AS (
-  SELECT 'quality' AS alarm_name, CAST(time_bucket(INTERVAL 1 HOUR, ts) AS TIMESTAMP) AS hour_start, sum(value) >= 1 AS firing
+  SELECT 'quality' AS alarm_name, timezone('UTC', time_bucket(INTERVAL 1 HOUR, ts)) AS hour_start, sum(value) >= 1 AS firing
 FROM metric_points
 WHERE namespace = 'IndicadoresLeitura' AND metric_name = 'QualidadeChecksFalhos'
 GROUP BY 2
  
-UNION ALL SELECT 'ingest', CAST(time_bucket(INTERVAL 1 HOUR, ts) AS TIMESTAMP), min(value) < 1
+UNION ALL SELECT 'ingest', timezone('UTC', time_bucket(INTERVAL 1 HOUR, ts)), min(value) < 1
 FROM metric_points
 WHERE namespace = 'IndicadoresLeitura' AND metric_name = 'IngestaoSucesso'
 GROUP BY 2),

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pathlib import Path
 
 _HERE = Path(__file__).parent
-_FOLDERS = ("plans", "quality", "monitoring", "streaming")
+_FOLDERS = ("plans", "quality", "monitoring", "streaming", "sources")
 
 
 def reference_sql(name: str) -> str:
