@@ -29,6 +29,8 @@ def _points(spark, rows):
 
 
 def worked(spark):
+    # Metric points made up for the test: two quiet hours, one hour where a
+    # check fails and a table's ingest fails, a gap, then another failure.
     m = dt.timedelta(minutes=1)
     return _points(spark, [
         ("QualidadeChecksFalhos", 0, H + m, None), ("QualidadeChecksFalhos", 0, H + 2 * m, None),

@@ -84,6 +84,7 @@ def test_ingest_reports_missing_files_and_appends_audit(spark, scratch_dir):
 
 def test_unparsable_file_stops_the_ingest(spark, scratch_dir):
     bad = os.path.join(scratch_dir, "bad.csv.gz")
+    # A deliberately corrupted gzip file, made up for the test.
     with open(bad, "wb") as f:
         f.write(b"\x1f\x8b this is not gzip")
     with pytest.raises(Exception):

@@ -37,6 +37,7 @@ def _target(year, entity, network, t2030, rate=None, level=None, muni=False):
 
 @pytest.fixture()
 def states(spark):
+    # Invented states and values, made up to hit ties, band edges and a zero base.
     uf = spark.createDataFrame([
         _uf(2023, "AA", 5, 50.0, "740", None),
         _uf(2023, "AA", 5, 50.0, "740", 0.0),
@@ -107,6 +108,7 @@ def test_checks_on_raw_states(states):
 
 @pytest.fixture()
 def municipalities(spark):
+    # Invented municipalities: a null rate, a rate of exactly 40 and a mean at the half.
     rows = [(2024, 1100001, 5.0, 39.5), (2024, 1100002, 5.0, 40.0), (2024, 1100003, 5.0, None),
             (2024, 2300001, 5.0, 80.0), (2024, 2300002, 5.0, 90.25), (2023, 2300002, 5.0, 10.0)]
     mun = spark.createDataFrame([(a, i, r, f"M{i}", t, 700.0) + (0.0,) * 9 for a, i, r, t in rows],
