@@ -25,6 +25,7 @@ from indicia.monitoring import (
     to_points,
 )
 from indicia.plans import cleaning, gold, silver
+from indicia.plans.cleaning import NETWORK, YEAR
 from indicia.quality import default_suite, quality_report, quality_verdicts
 from indicia.sources import (
     BRONZE_DATE,
@@ -107,7 +108,11 @@ def silver_refresh(spark: SparkSession, root: str, run_date: dt.date | str) -> D
             raw, raw_obs = _counted(bronze[res])
             clean, clean_obs = _counted(clean_res(raw))
             out, out_obs = _counted(join(clean, clean_tgt(bronze[tgt])))
-            _write(out, root, SILVER, name, date, SILVER_DATE)
+            # Sorting each write task's rows by year and network (no shuffle)
+            # gives every Parquet row group tight min/max values on both, so
+            # readers filtering on them (the gold tables: one network, one
+            # year) skip most row groups.
+            _write(out.sortWithinPartitions(YEAR, NETWORK), root, SILVER, name, date, SILVER_DATE)
             return (name, int(raw_obs.get["rows"]), int(clean_obs.get["rows"]),
                     int(out_obs.get["rows"]))
         return run
