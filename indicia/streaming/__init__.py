@@ -14,6 +14,7 @@ from indicia.streaming.events import (
 )
 from indicia.streaming.landing import (
     MESSAGE_SCHEMA,
+    compact_landing,
     land_batch,
     read_batch_counts,
     read_landed,
@@ -24,6 +25,7 @@ from indicia.streaming.landing import (
 __all__ = [
     "MESSAGE_SCHEMA",
     "batch_counts",
+    "compact_landing",
     "distinct_events_approx",
     "encode_landed",
     "hourly_counts",
