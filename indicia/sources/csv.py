@@ -56,9 +56,17 @@ def infer_numeric_types(text: DataFrame) -> dict[str, T.DataType]:
 
 
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None, *,
-             sep: str = ",", multiline: bool = True) -> DataFrame:
-    """Read a (gzip) CSV file with a header into typed columns."""
+             sep: str = ",", multiline: bool = True,
+             null_tokens: tuple[str, ...] = ()) -> DataFrame:
+    """Read a (gzip) CSV file with a header into typed columns.
+
+    ``null_tokens`` (for example ``("NA", "n/d")``) are read as NULL before
+    typing, exactly as written; by default only empty fields are NULL.
+    """
     text = read_csv_text(spark, path, sep=sep, multiline=multiline)
+    if null_tokens:
+        text = text.select(*[F.when(~F.col(f"`{c}`").isin(*null_tokens), F.col(f"`{c}`")).alias(c)
+                             for c in text.columns])
     if schema is not None:
         return text.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name)
                              for f in schema.fields])

@@ -67,6 +67,14 @@ def test_csv_scan_types_and_keeps_text(spark, scratch_dir):
         (2024, "CC", 3, None, "487.5", None)])
 
 
+def test_csv_scan_null_tokens(spark, scratch_dir):
+    path = _gz(os.path.join(scratch_dir, "t.csv.gz"), "a,b\nNA,1\n2,n/d\n")
+    assert csv_scan(spark, path).dtypes == [("a", "string"), ("b", "string")]
+    typed = csv_scan(spark, path, null_tokens=("NA", "n/d"))
+    assert typed.dtypes == [("a", "bigint"), ("b", "bigint")]
+    assert_same_rows(typed.collect(), [(None, 1), (2, None)])
+
+
 def test_ingest_reports_missing_files_and_appends_audit(spark, scratch_dir):
     path = _gz(os.path.join(scratch_dir, "uf.csv.gz"), "ano,sigla_uf\n2023,AA\n2023,AA\n")
     manifest = {"uf": path, "meta_uf": os.path.join(scratch_dir, "absent.csv.gz")}
