@@ -342,3 +342,7 @@ def cluster_municipal_profiles(spark: SparkSession, source_dir: str) -> DataFram
     from indicia.models import cluster_municipal_profiles as profiles
 
     return profiles(silver_municipalities(spark, source_dir))
+
+
+def network_gap_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analysis.network_gap_by_state(clean_state_results(spark, source_dir))

@@ -187,3 +187,24 @@ def orphan_municipalities(results: DataFrame, targets: DataFrame) -> DataFrame:
 def targets_without_results(results: DataFrame, targets: DataFrame) -> DataFrame:
     """Municipality ids with target rows but no results."""
     return _ids_without(targets, results, "target_rows")
+
+
+def network_gap_by_state(clean_state_results: DataFrame,
+                         networks: tuple[str, str, str] = ("Municipal", "Estadual", "Total")
+                         ) -> DataFrame:
+    """Per state and year: the municipal, state-run and total network rates
+    side by side, and how far the state network is above the municipal one.
+
+    One conditional aggregate per network (no pivot pass); repeated rows of
+    a network are averaged.  A network without a rate gives NULL.
+    """
+    municipal, state_run, total = networks
+    rate = F.col(RATE)
+
+    def mean_of(label):
+        return F.avg(F.when(F.col(NETWORK) == F.lit(label), rate))
+
+    g = (clean_state_results.groupBy(YEAR, STATE)
+         .agg(mean_of(municipal).alias("municipal_rate"), mean_of(state_run).alias("state_rate"),
+              mean_of(total).alias("total_rate")))
+    return g.withColumn("state_minus_municipal", F.col("state_rate") - F.col("municipal_rate"))
