@@ -9,7 +9,6 @@ from indicia.operators.relational import (
     rank_desc,
     rank_desc_by_values,
     top_k,
-    unpivot_columns,
 )
 from indicia.operators.sequence import with_position
 
@@ -22,6 +21,5 @@ __all__ = [
     "rank_desc",
     "rank_desc_by_values",
     "top_k",
-    "unpivot_columns",
     "with_position",
 ]

@@ -11,7 +11,6 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def column_family(df: DataFrame, token: str) -> list[str]:
@@ -125,15 +124,3 @@ def key_difference(child: DataFrame, child_key: Column, parent: DataFrame,
     c = child.select(child_key.alias(name)).distinct()
     p = parent.select(parent_key.alias("__parent")).distinct()
     return c.join(p, c[name].eqNullSafe(p["__parent"]), "left_anti")
-
-
-def unpivot_columns(df: DataFrame, ids: Sequence[str], columns: Sequence[str],
-                    name_col: str, value_col: str,
-                    value_type: str = "double") -> DataFrame:
-    """Long form of ``columns``: one row per input row and column."""
-    if not columns:
-        schema = df.select(*ids).schema.add(name_col, T.StringType()).add(
-            value_col, T._parse_datatype_string(value_type))
-        return df.sparkSession.createDataFrame([], schema)
-    return df.select(*ids, *[F.col(c).cast(value_type).alias(c) for c in columns]).unpivot(
-        list(ids), list(columns), name_col, value_col)

@@ -32,8 +32,6 @@ from indicia.plans.gold import (
 from indicia.plans.silver import GAP, TARGET_2030
 
 BAND = "situacao_meta_2030"
-EVOLUTION_MUNICIPAL_COLUMNS = (MUNICIPALITY, NETWORK, "taxa_2023", "taxa_2024", TARGET_2030,
-                               "variacao_pontos", "variacao_percentual", "tendencia", GAP)
 
 
 def _with_state_code(df: DataFrame) -> DataFrame:

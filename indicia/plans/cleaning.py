@@ -106,14 +106,6 @@ def clean_municipal_targets(df: DataFrame, labels: Mapping[str, str] = NETWORK_L
     return clean_columns(df, parse=measures, text_ids=[MUNICIPALITY], labels=labels)
 
 
-CLEANERS = {
-    STATE_RESULTS: clean_state_results,
-    STATE_TARGETS: clean_state_targets,
-    MUNICIPAL_RESULTS: clean_municipal_results,
-    MUNICIPAL_TARGETS: clean_municipal_targets,
-}
-
-
 def dedupe_report(tables: Mapping[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
     """Rows read, kept and dropped as exact repeats, per table.
 

@@ -36,11 +36,6 @@ CURRENT_YEAR = 2024
 CRITICAL_RATE = 40.0
 STATE_CODE = "cod_uf"
 
-RANKING_COLUMNS = (YEAR, STATE, RATE, SCORE, TARGET_2030, GAP, PARTICIPATION,
-                   "ranking_nacional", "situacao_meta_2030")
-EVOLUTION_COLUMNS = (STATE, "taxa_2023", "taxa_2024", TARGET_2030, "variacao_pontos",
-                     "variacao_percentual", "tendencia", GAP)
-
 
 def total_network(df: DataFrame, network: str = TOTAL) -> DataFrame:
     """Rows of the all-networks aggregate."""
