@@ -232,7 +232,10 @@ def quality_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- streaming ----------------------------------------------------------------
 
 def _messages(spark: SparkSession, source_dir: str) -> DataFrame:
-    return load(spark, source_dir, MESSAGES_TABLE)
+    from indicia.operators import spread
+
+    # Every message is parsed as JSON: spread a single-file table over the cores.
+    return spread(load(spark, source_dir, MESSAGES_TABLE))
 
 
 def stream_validate(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from indicia.operators.relational import (
     rank_desc_by_values,
     top_k,
 )
-from indicia.operators.sequence import with_position
+from indicia.operators.sequence import spread, with_position
 
 __all__ = [
     "column_family",
@@ -20,6 +20,7 @@ __all__ = [
     "period_join",
     "rank_desc",
     "rank_desc_by_values",
+    "spread",
     "top_k",
     "with_position",
 ]
