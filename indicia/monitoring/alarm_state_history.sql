@@ -16,8 +16,7 @@ cal AS (SELECT s.alarm_name, g.hour_start
 FROM span s, LATERAL (SELECT unnest(generate_series(s.lo, s.hi, INTERVAL 1 HOUR)) AS hour_start) g),
 st AS (SELECT c.alarm_name, c.hour_start, CASE WHEN coalesce(h.firing, false) THEN 'ALARM' ELSE 'OK' END AS state
 FROM cal c
-LEFT
-JOIN h ON c.alarm_name = h.alarm_name AND c.hour_start = h.hour_start),
+LEFT JOIN h ON c.alarm_name = h.alarm_name AND c.hour_start = h.hour_start),
 ch AS (SELECT *, lag(state) OVER (PARTITION BY alarm_name
 ORDER BY hour_start) AS prev
 FROM st)

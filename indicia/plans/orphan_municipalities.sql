@@ -3,6 +3,5 @@ SELECT CAST(r.id_municipio AS VARCHAR) AS id_municipio, substr(CAST(r.id_municip
 FROM municipal_results r
 WHERE NOT EXISTS (SELECT 1
 FROM municipal_targets t
-WHERE CAST(t.id_municipio AS VARCHAR) IS NOT DISTINCT
-FROM CAST(r.id_municipio AS VARCHAR))
+WHERE CAST(t.id_municipio AS VARCHAR) IS NOT DISTINCT FROM CAST(r.id_municipio AS VARCHAR))
 GROUP BY 1, 2

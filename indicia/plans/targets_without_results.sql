@@ -3,6 +3,5 @@ SELECT CAST(t.id_municipio AS VARCHAR) AS id_municipio, substr(CAST(t.id_municip
 FROM municipal_targets t
 WHERE NOT EXISTS (SELECT 1
 FROM municipal_results r
-WHERE CAST(r.id_municipio AS VARCHAR) IS NOT DISTINCT
-FROM CAST(t.id_municipio AS VARCHAR))
+WHERE CAST(r.id_municipio AS VARCHAR) IS NOT DISTINCT FROM CAST(t.id_municipio AS VARCHAR))
 GROUP BY 1, 2
