@@ -119,11 +119,7 @@ def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return np.frombuffer(held, dtype=np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def words_of(column: pa.Array | pa.ChunkedArray, lower: bool = False) -> Words:
-    """Find and fingerprint the words of every text; lower: A to Z count as a to z."""
-    data, bounds = text_bytes(column)
-    if lower:
-        data = _LOWER[data]
+def _word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     filled = ~_BLANK[data]
     begins, stops = filled.copy(), filled.copy()
     begins[1:] &= ~filled[:-1]
@@ -131,7 +127,21 @@ def words_of(column: pa.Array | pa.ChunkedArray, lower: bool = False) -> Words:
     edges = bounds[:-1][np.diff(bounds) > 0]
     begins[edges] = filled[edges]
     stops[edges[1:] - 1] = filled[edges[1:] - 1]
-    starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
+    return np.flatnonzero(begins), np.flatnonzero(stops) + 1
+
+
+def word_counts(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The number of words of every text."""
+    data, bounds = text_bytes(column)
+    return np.diff(np.searchsorted(_word_spans(data, bounds)[0], bounds))
+
+
+def words_of(column: pa.Array | pa.ChunkedArray, lower: bool = False) -> Words:
+    """Find and fingerprint the words of every text; lower: A to Z count as a to z."""
+    data, bounds = text_bytes(column)
+    if lower:
+        data = _LOWER[data]
+    starts, ends = _word_spans(data, bounds)
     return Words(data, bounds, starts, ends, span_hashes(data, starts, ends), np.searchsorted(starts, bounds))
 
 
