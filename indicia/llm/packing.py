@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from indicia.llm.tokens import TokenEncoder, read_vocabulary
+from indicia.llm.tokens import encoder_for, read_vocabulary
 from indicia.llm.words import in_slices
 from indicia.session import load
 
@@ -124,7 +124,7 @@ def pack_documents(documents: DataFrame, vocabulary: bytes, row_tokens: int = 20
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TokenEncoder(shared.value)
+        encoder = encoder_for(shared.value)
         parts, sizes, docs = [], [], []
 
         def packed() -> pa.RecordBatch:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from indicia.llm.tokens import TokenEncoder, read_vocabulary
+from indicia.llm.tokens import encoder_for, read_vocabulary
 from indicia.llm.words import in_slices, text_bytes
 from indicia.session import load
 
@@ -46,7 +46,7 @@ def count_tokens(documents: DataFrame, vocabulary: bytes) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TokenEncoder(shared.value)
+        encoder = encoder_for(shared.value)
         for batch in in_slices(batches):
             ids, _ = encoder.encode(batch.column("text"))
             token_ends = np.cumsum(encoder.lengths[ids])
@@ -74,14 +74,13 @@ def count_tokens(documents: DataFrame, vocabulary: bytes) -> DataFrame:
     return documents.select("doc_id", "text", "sections").mapInArrow(count, _COUNTS)
 
 
-def lead_and_body(text: Column) -> Column:
-    """Sections of a text: its first line, and all that follows."""
-    line = F.length(F.substring_index(text, "\n", 1))
+def preview_and_rest(text: Column, preview: int = 280) -> Column:
+    """Sections of a text: the characters that a preview shows, and all that follow."""
     section = lambda name, end: F.struct(F.lit(name).alias("name"), end.cast("long").alias("end"))
-    return F.array(section("lead", line), section("body", F.length(text)))
+    return F.array(section("preview", F.least(F.length(text), F.lit(preview))), section("rest", F.length(text)))
 
 
 def section_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Tokens in the first line and in the rest of every document."""
-    documents = load(spark, source_dir, "documents").withColumn("sections", lead_and_body(F.col("text")))
+    """Tokens in the preview of every document and in its rest."""
+    documents = load(spark, source_dir, "documents").withColumn("sections", preview_and_rest(F.col("text")))
     return count_tokens(documents, read_vocabulary())

@@ -8,6 +8,7 @@ only once.  The ids equal those of the whole text encoded in one go.
 from __future__ import annotations
 
 import base64
+import functools
 import os
 from pathlib import Path
 
@@ -20,8 +21,8 @@ from indicia.llm.words import span_hashes, words_of
 
 _SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: White space beyond ASCII: it may end a word here, and then belongs with the blanks that follow.
-_WIDE_SPACE = "[\u0085   -     　]"
-_REMEMBERED = 1_000_000
+_WIDE_SPACE = r"[\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+_SLOT_BITS = 21
 
 
 def read_vocabulary(path: str | None = None) -> bytes:
@@ -29,6 +30,12 @@ def read_vocabulary(path: str | None = None) -> bytes:
     return Path(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")).read_bytes()
 
 
+@functools.lru_cache(maxsize=1)
+def encoder_for(vocabulary: bytes) -> TokenEncoder:
+    """The encoder of a Python worker, kept from task to task with the pieces it knows."""
+    return TokenEncoder(vocabulary)
+
+
 class TokenEncoder:
     """Encodes texts with a vocabulary of byte sequences, one line each: base64 text, a space, the id.
 
@@ -42,25 +49,28 @@ class TokenEncoder:
         self.lengths = np.zeros(self.end_of_text + 1, dtype=np.int64)
         for token, rank in ranks.items():
             self.lengths[rank] = len(token)
-        self._seen: dict[int, list[int]] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        """Known pieces: a slot holds one piece's fingerprint and number; piece i has the tokens
+        _flat[_begin[i]:_begin[i + 1]]."""
+        self._keys = np.zeros(1 << _SLOT_BITS, dtype=np.uint64)
+        self._numbers = np.zeros(1 << _SLOT_BITS, dtype=np.int64)
+        self._flat = np.empty(0, dtype=np.int32)
+        self._begin = np.zeros(1, dtype=np.int64)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(ids, first): the tokens of text i are ids[first[i]:first[i + 1]]; null counts as empty."""
         texts = texts.fill_null("")
         w = words_of(texts)
-        cuts = np.union1d(w.bounds, w.ends)
+        cuts = np.sort(np.concatenate([w.bounds, w.ends]), kind="stable")
+        cuts = cuts[np.append(True, cuts[1:] != cuts[:-1])]
         starts, ends = cuts[:-1], cuts[1:]
-        distinct, at, piece = np.unique(span_hashes(w.data, starts, ends), return_index=True, return_inverse=True)
-        if len(self._seen) > _REMEMBERED:
-            self._seen.clear()
-        tokens = []
-        for key, i in zip(distinct.tolist(), at.tolist()):
-            known = self._seen.get(key)
-            if known is None:
-                known = self._encoding.encode_ordinary(w.data[starts[i] : ends[i]].tobytes().decode())
-                self._seen[key] = known
-            tokens.append(known)
-        ids, first = _gather(tokens, piece, np.searchsorted(starts, w.bounds))
+        number = self._number(w.data, starts, ends)
+        n = np.diff(self._begin)[number]
+        total = np.concatenate([[0], np.cumsum(n)])
+        ids = self._flat[np.arange(total[-1]) + np.repeat(self._begin[number] - total[:-1], n)]
+        first = total[np.searchsorted(starts, w.bounds)]
         wide = np.flatnonzero(pc.match_substring_regex(texts, _WIDE_SPACE).to_numpy(zero_copy_only=False))
         if len(wide):
             parts = np.split(ids, first[1:-1])
@@ -69,13 +79,24 @@ class TokenEncoder:
             ids, first = np.concatenate(parts), np.concatenate([[0], np.cumsum([len(x) for x in parts])])
         return ids, first
 
-
-def _gather(tokens: list[list[int]], piece: np.ndarray, first_piece: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Lay the tokens of each piece one after the other."""
-    sizes = np.fromiter(map(len, tokens), dtype=np.int64, count=len(tokens))
-    flat = np.fromiter((x for t in tokens for x in t), dtype=np.int32, count=int(sizes.sum()))
-    begin = np.cumsum(sizes) - sizes
-    n = sizes[piece]
-    total = np.concatenate([[0], np.cumsum(n)])
-    source = np.arange(total[-1]) + np.repeat(begin[piece] - total[:-1], n)
-    return flat[source], total[first_piece]
+    def _number(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The number of each piece; pieces not met before are encoded."""
+        if len(self._begin) > 1 << _SLOT_BITS:
+            self._forget()
+        hashes = span_hashes(data, starts, ends)
+        slot = hashes >> np.uint64(64 - _SLOT_BITS)
+        number = self._numbers[slot]
+        new = np.flatnonzero((self._keys[slot] != hashes) | (len(self._begin) == 1))
+        if len(new):
+            keys, at, which = np.unique(hashes[new], return_index=True, return_inverse=True)
+            spans = zip(starts[new[at]].tolist(), ends[new[at]].tolist())
+            whole = data.tobytes()
+            tokens = [self._encoding.encode_ordinary(whole[a:b].decode()) for a, b in spans]
+            added = len(self._begin) - 1 + np.arange(len(keys))
+            sizes = np.fromiter(map(len, tokens), dtype=np.int64, count=len(tokens))
+            self._flat = np.concatenate([self._flat, np.array([x for t in tokens for x in t], dtype=np.int32)])
+            self._begin = np.concatenate([self._begin, self._begin[-1] + np.cumsum(sizes)])
+            self._keys[keys >> np.uint64(64 - _SLOT_BITS)] = keys
+            self._numbers[keys >> np.uint64(64 - _SLOT_BITS)] = added
+            number[new] = added[which]
+        return number

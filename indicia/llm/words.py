@@ -163,3 +163,10 @@ def in_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
 def per_text(flags: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """How many of the flagged bytes (or words) lie between each two bounds."""
     return np.diff(np.searchsorted(np.flatnonzero(flags), bounds))
+
+
+def rolling_hashes(data: np.ndarray, starts: np.ndarray, lengths: int | np.ndarray) -> np.ndarray:
+    """Fingerprints of the spans from ``starts``, which may overlap; data has at most 512 KB."""
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _UP[: len(data)], out=sums[1:])
+    return mix((sums[starts + lengths] - sums[starts]) * _DOWN[starts])
