@@ -121,10 +121,11 @@ def mixed_documents(documents: DataFrame, **how) -> DataFrame:
     Documents without words are in no mix.  All columns of ``documents`` stay.
     """
     times = F.round(F.col("taken") / F.col("size")).cast("int")
-    repeats = (taken_words(documents, **how).filter("size > 0").select(F.col("doc_id").alias("mixed_id"),
-                                                                      times.alias("times")).filter("times > 0"))
-    joined = documents.join(repeats, F.col("doc_id") == F.col("mixed_id"))
-    return joined.withColumn("times", F.explode(F.sequence(F.lit(1), F.col("times")))).select(*documents.columns)
+    repeats = (taken_words(documents, **how).filter("size > 0")
+               .select(F.col("doc_id").alias("__id"), times.alias("__times")).filter("__times > 0"))
+    joined = documents.join(repeats, F.col("doc_id") == F.col("__id"))
+    return (joined.withColumn("__time", F.explode(F.sequence(F.lit(1), F.col("__times"))))
+            .drop("__id", "__times", "__time"))
 
 
 def document_mix(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,9 +1,8 @@
 """Removal of every long passage that the corpus holds earlier.
 
 A passage is any string of 100 bytes.  The corpus is too large for one index, so equal passages are
-first brought together.  Each passage is filed under its anchor, the least hashed 32-byte string in it.
-Neighbouring passages with one anchor form a segment, and a third of a hundred bytes is a segment's
-usual length.  Then:
+first brought together.  Each passage is filed under its anchor, the least hashed 24-byte string in it.
+Neighbouring passages with one anchor form a segment, usually about forty of them.  Then:
 
 1. An anchor that occurs once has no repeats.  Most do, and their segments are done.
 2. A segment equal to an earlier one as a whole is a repeat as a whole.
@@ -26,7 +25,7 @@ from indicia.llm.words import in_slices, mix, rolling_hashes, text_bytes
 from indicia.session import checkpoint_root, load, work_dir
 
 LENGTH = 100
-_GRAM = 32
+_GRAM = 24
 _PART = 1 << 18
 _PLACE_BITS = 20
 _INDEX_SEGMENTS = 8_000
