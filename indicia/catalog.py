@@ -232,10 +232,7 @@ def quality_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- streaming ----------------------------------------------------------------
 
 def _messages(spark: SparkSession, source_dir: str) -> DataFrame:
-    from indicia.operators import spread
-
-    # Every message is parsed as JSON: spread a single-file table over the cores.
-    return spread(load(spark, source_dir, MESSAGES_TABLE))
+    return load(spark, source_dir, MESSAGES_TABLE)
 
 
 def stream_validate(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -248,7 +245,10 @@ def stream_parse(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stream_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
-    return events.rejects(_messages(spark, source_dir))
+    """Write the messages that fail validation to a quarantine table, and return it."""
+    path = work_dir(spark, "quarantine")
+    events.rejects(_messages(spark, source_dir)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def _valid(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -273,7 +273,7 @@ def stream_event_encode(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stream_distinct_events_approx(spark: SparkSession, source_dir: str) -> DataFrame:
-    return events.distinct_events_approx(_valid(spark, source_dir))
+    return events.distinct_events(_valid(spark, source_dir))
 
 
 def stream_hourly_counts(spark: SparkSession, source_dir: str) -> DataFrame:

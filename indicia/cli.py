@@ -6,8 +6,10 @@ Examples::
     spark-submit indicia/cli.py silver --root /lake --date 2024-07-01
     spark-submit indicia/cli.py gold --root /lake --date 2024-07-01
     spark-submit indicia/cli.py quality --root /lake --date 2024-07-01
+    spark-submit indicia/cli.py monitor --messages /queue/table --root /lake --date 2024-07-01
     spark-submit indicia/cli.py daily --manifest ... --messages /queue/table --root /lake --date 2024-07-01
     spark-submit indicia/cli.py land --source /queue/files --landing /lake/events --checkpoint /lake/_ckpt/events
+    spark-submit indicia/cli.py compact --landing /lake/events
 
 Each command prints its summary table.  A failed quality check is a row of
 the report, not a failed command.
@@ -34,14 +36,14 @@ def _manifest(items: list[str]) -> dict[str, str]:
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="indicia", description=__doc__.split("\n")[0])
     sub = parser.add_subparsers(dest="command", required=True)
-    for name in ("ingest", "silver", "gold", "quality", "daily"):
+    for name in ("ingest", "silver", "gold", "quality", "monitor", "daily"):
         p = sub.add_parser(name)
         p.add_argument("--root", required=True, help="lake root folder")
         p.add_argument("--date", required=True, help="run date, YYYY-MM-DD")
         if name in ("ingest", "daily"):
             p.add_argument("--manifest", nargs="+", required=True, help="table=path entries")
             p.add_argument("--origin", default="upload")
-        if name == "daily":
+        if name in ("monitor", "daily"):
             p.add_argument("--messages", required=True, help="Parquet folder of queue messages")
     land = sub.add_parser("land")
     land.add_argument("--source", required=True)
@@ -51,6 +53,8 @@ def main(argv: list[str] | None = None) -> int:
     land.add_argument("--max-files", type=int, default=None)
     land.add_argument("--every", default=None, help="processing-time trigger, e.g. '1 minute'; "
                                                     "without it the query lands what is there and stops")
+    compact = sub.add_parser("compact")
+    compact.add_argument("--landing", required=True)
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"indicia-{args.command}").getOrCreate()
@@ -67,6 +71,15 @@ def main(argv: list[str] | None = None) -> int:
             preview.show(truncate=False)
     elif args.command == "quality":
         out = jobs.quality_run(spark, args.root, args.date)
+    elif args.command == "monitor":
+        out, alarms = jobs.monitoring_run(spark, args.root, args.date, spark.read.parquet(args.messages))
+        for alarm in alarms.values():
+            alarm.where("firing").show(truncate=False)
+    elif args.command == "compact":
+        from indicia.streaming import compact_landing
+
+        print("No longer needed:", *compact_landing(spark, args.landing), sep="\n")
+        return 0
     elif args.command == "daily":
         out = jobs.daily_batch_refresh(spark, _manifest(args.manifest), args.root, args.date,
                                        args.origin, spark.read.parquet(args.messages))

@@ -40,19 +40,3 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
     return (numbered.join(F.broadcast(offsets), part == F.col("__part"), "left")
             .withColumn(name, F.coalesce(F.col("__offset"), F.lit(0)) + local)
             .drop("__mid", "__part", "__offset"))
-
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin ``df`` over the cluster when it has too few partitions.
-
-    A scan splits Parquet at row groups, so one large single-group file is
-    one task; CPU-heavy per-row work after it (JSON parsing) would then run
-    on one core.  Below ``min_partitions`` (default: the default
-    parallelism) the rows are spread evenly; an input that already has
-    enough partitions, as any large multi-file table does, is returned
-    unchanged, with no shuffle.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)

@@ -9,11 +9,13 @@ attached to the writes, so no output is scanned twice.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from indicia.monitoring import (
     PRODUCTION_NAMESPACE,
@@ -33,12 +35,15 @@ from indicia.sources import (
     SILVER_DATE,
     bronze_batch_ingest,
     bronze_root,
+    path_exists,
     read_audit,
     read_snapshot,
     snapshot_path,
 )
 from indicia.streaming.events import stream_metrics
 
+_LOG = logging.getLogger(__name__)
+
 SILVER = "silver"
 GOLD = "gold"
 QUALITY = "quality"
@@ -140,7 +145,8 @@ def gold_tables(states: DataFrame, municipalities: DataFrame) -> dict[str, DataF
 def gold_refresh(spark: SparkSession, root: str, run_date: dt.date | str) -> DataFrame:
     """Read the silver snapshots of the date and write the three gold tables.
 
-    Returns gold_table, rows.  Previews come from :func:`gold_previews`.
+    The ten best-ranked states and the five largest changes are stored beside them as previews.
+    Returns gold_table, rows.
     """
     date = _date(run_date)
     states, municipalities = read_silver(spark, root, date)
@@ -153,6 +159,8 @@ def gold_refresh(spark: SparkSession, root: str, run_date: dt.date | str) -> Dat
         return run
 
     summary = _side_by_side([build(n, df) for n, df in gold_tables(states, municipalities).items()])
+    for name, preview in gold_previews(spark, root, date).items():
+        _write(preview, root, GOLD, name, date, GOLD_DATE)
     return spark.createDataFrame(summary, "gold_table string, rows long")
 
 
@@ -196,59 +204,71 @@ def metrics_path(root: str) -> str:
 def monitoring_run(spark: SparkSession, root: str, run_date: dt.date | str,
                    messages: DataFrame, namespace: str = PRODUCTION_NAMESPACE,
                    ts: dt.datetime | None = None) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """Publish the run's ingest, quality and stream metrics and evaluate
-    both alarms over the metric table.
-
-    Ingest metrics come from the audit entries of the run date (the last
-    run of that date per table); quality metrics from the stored suite;
-    stream metrics from ``messages``.  Returns the published points without
-    the durations (one row per metric and table) and the two alarm tables.
+    """Publish the run's ingest, quality and stream metrics, then evaluate both alarms over the whole
+    metric table and store their hours under ``metrics/alarm_*/run_date=D``.
+
+    Ingest metrics come from the audit entries of the run date (the last run of that date per table),
+    so a missing file is measured even when no later stage could start; quality metrics from the
+    stored suite, if the date has one; stream metrics from ``messages``.  ``ts`` should carry its time
+    zone.  A rerun appends its own points, and the alarms count both runs: a failure of the first
+    stays visible.  Returns the published points and the two alarm tables.
     """
     date = _date(run_date)
-    stamp = ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    stamp = ts or dt.datetime.now(dt.timezone.utc)
     audit = read_audit(spark, root).where(F.col("run_date") == F.lit(date))
     last = F.max_by(F.struct("rows", "ok", "seconds"), F.col("logged_at"))
     latest = (audit.groupBy("table_name").agg(last.alias("a"))
               .select("table_name", "a.rows", "a.ok", "a.seconds"))
-    ingest = ingest_metric_rows(latest)
-    verdicts = quality_verdicts(read_quality_suite(spark, root, date))
-    rows = (ingest.unionByName(quality_metric_rows(verdicts).withColumn("tabela", F.lit(None).cast("string")))
-            .unionByName(stream_metrics(messages).withColumn("tabela", F.lit(None).cast("string"))))
-    points = to_points(rows, namespace, stamp)
+    untabled = F.lit(None).cast("string")
+    rows = ingest_metric_rows(latest).unionByName(stream_metrics(messages).withColumn("tabela", untabled))
+    if path_exists(spark, snapshot_path(_layer(root, QUALITY), "report", date, REPORT_DATE)):
+        verdicts = quality_verdicts(read_quality_suite(spark, root, date))
+        rows = rows.unionByName(quality_metric_rows(verdicts).withColumn("tabela", untabled))
     path = metrics_path(root)
-    append_points(points, path)
+    append_points(to_points(rows, namespace, stamp), path)
     table = spark.read.parquet(path)
-    published = (table.where((F.col("ts") == F.lit(stamp).cast("timestamp"))
-                             & (F.col("namespace") == F.lit(namespace))
-                             & (F.col("metric_name") != F.lit("TempoIngestao")))
+    alarms = {}
+    for name, evaluate in (("alarm_quality", alarm_quality), ("alarm_ingest", alarm_ingest)):
+        _write(evaluate(table, namespace), root, METRICS, name, date, REPORT_DATE)
+        alarms[name] = read_snapshot(spark, _layer(root, METRICS), name, date, REPORT_DATE)
+    published = (table.where((F.col("ts") == F.lit(stamp)) & (F.col("namespace") == F.lit(namespace)))
                  .select("namespace", "metric_name",
                          F.col("dimensions")[F.lit("Tabela")].alias("tabela"), "value", "unit"))
-    return published, {"alarm_quality": alarm_quality(table, namespace),
-                       "alarm_ingest": alarm_ingest(table, namespace)}
+    return published, alarms
 
 
 def daily_batch_refresh(spark: SparkSession, manifest: Mapping[str, str], root: str,
                         run_date: dt.date | str, origin: str, messages: DataFrame,
-                        namespace: str = PRODUCTION_NAMESPACE) -> DataFrame:
-    """The whole batch chain for one date: ingest, silver, gold, quality,
-    metrics.  Each stage reads the previous stage's snapshots of the date,
-    so a stage starts only when its inputs exist; failed checks do not stop
-    later stages; a rerun of the date replaces that date's outputs.
+                        namespace: str = PRODUCTION_NAMESPACE,
+                        schemas: Mapping[str, T.StructType] | None = None,
+                        ts: dt.datetime | None = None) -> DataFrame:
+    """The whole batch chain for one date: ingest, silver, gold, quality, metrics.
+
+    Silver, gold and quality read this date's snapshots only.  When a table has none, they are skipped
+    with a warning; metrics are published and alarms evaluated in any case.  Failed checks do not stop
+    later stages, and a rerun of the date replaces that date's outputs.  With ``schemas`` each file is
+    read once, without a pass to infer types.
 
     Returns layer, table_name, rows written.
     """
     date = _date(run_date)
     out: list[tuple[str, str, int]] = []
-    status = bronze_batch_ingest(spark, manifest, root, date, origin).collect()
-    out += [("bronze", r["table_name"], int(r["rows"] or 0)) for r in status if r["ok"]]
-    for r in silver_refresh(spark, root, date).collect():
-        out.append(("silver", r["silver_table"], int(r["silver_rows"])))
-    for r in gold_refresh(spark, root, date).collect():
-        out.append(("gold", r["gold_table"], int(r["rows"])))
-    report = quality_run(spark, root, date)
-    out.append(("quality", "report", report.count()))
-    published, _ = monitoring_run(spark, root, date, messages, namespace)
-    out.append(("metrics", "points", published.count() + len(manifest)))
+    try:
+        status = bronze_batch_ingest(spark, manifest, root, date, origin, schemas).collect()
+        out += [("bronze", r["table_name"], int(r["rows"] or 0)) for r in status if r["ok"]]
+        missing = [t for t in manifest
+                   if not path_exists(spark, snapshot_path(bronze_root(root), t, date, BRONZE_DATE))]
+        if missing:
+            _LOG.warning("%s: silver, gold and quality skipped, no snapshot of %s", date, ", ".join(missing))
+        else:
+            for r in silver_refresh(spark, root, date).collect():
+                out.append(("silver", r["silver_table"], int(r["silver_rows"])))
+            for r in gold_refresh(spark, root, date).collect():
+                out.append(("gold", r["gold_table"], int(r["rows"])))
+            out.append(("quality", "report", quality_run(spark, root, date).count()))
+    finally:
+        published, _ = monitoring_run(spark, root, date, messages, namespace, ts)
+    out.append(("metrics", "points", published.count()))
     return spark.createDataFrame(out, "layer string, table_name string, rows long")
 
 

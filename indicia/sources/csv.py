@@ -3,7 +3,7 @@
 Spark's own ``inferSchema`` accepts '1d', 'NaN' and padded numbers as
 doubles and makes small integers ``int``.  Here every field is read as
 text, and one aggregate pass decides each column: all non-empty fields
-integer literals -> long; all plain decimal numbers -> double; otherwise
+integer literals that fit a long -> long; all plain decimal numbers -> double; otherwise
 text, untouched.  Passing ``schema`` skips that pass, which is what a
 production job over known tables should do.
 """
@@ -17,7 +17,6 @@ from pyspark.sql import types as T
 from indicia.functions.numeric import DECIMAL_PATTERN
 
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-_LONG_DIGITS = 18  # integer literals up to 18 digits always fit a long
 
 
 def read_csv_text(spark: SparkSession, path: str, *, sep: str = ",",
@@ -37,7 +36,7 @@ def infer_numeric_types(text: DataFrame) -> dict[str, T.DataType]:
     checks = []
     for i, c in enumerate(text.columns):
         col = F.col(f"`{c}`")
-        is_int = col.rlike(INTEGER_PATTERN) & (F.length(F.regexp_replace(col, "^[+-]", "")) <= _LONG_DIGITS)
+        is_int = col.rlike(INTEGER_PATTERN) & col.try_cast("long").isNotNull()
         checks.append(F.bool_and(col.isNull() | is_int).alias(f"i{i}"))
         checks.append(F.bool_and(col.isNull() | col.rlike(DECIMAL_PATTERN)).alias(f"d{i}"))
         checks.append(F.count(col).alias(f"n{i}"))

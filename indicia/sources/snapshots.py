@@ -62,6 +62,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def path_matches(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder has this path, which may hold wildcards."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(p))
+
+
 def path_bytes(spark: SparkSession, path: str) -> int:
     """Total size in bytes of the files under ``path`` (file-system metadata only)."""
     jvm = spark.sparkContext._jvm
@@ -135,7 +141,7 @@ def audit_path(root: str) -> str:
 
 def append_audit(spark: SparkSession, root: str, entries: list[dict]) -> None:
     """Append ingest audit entries; earlier entries are never rewritten."""
-    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    now = dt.datetime.now(dt.timezone.utc)
     rows = [tuple({**e, "logged_at": now}.get(f.name) for f in AUDIT_SCHEMA.fields) for e in entries]
     spark.createDataFrame(rows, AUDIT_SCHEMA).coalesce(1).write.mode("append").parquet(audit_path(root))
 

@@ -3,7 +3,7 @@
 from indicia.streaming.envelope import parse_events, valid_events, validate
 from indicia.streaming.events import (
     batch_counts,
-    distinct_events_approx,
+    distinct_events,
     encode_landed,
     hourly_counts,
     land_partitions,
@@ -26,7 +26,7 @@ __all__ = [
     "MESSAGE_SCHEMA",
     "batch_counts",
     "compact_landing",
-    "distinct_events_approx",
+    "distinct_events",
     "encode_landed",
     "hourly_counts",
     "land_batch",

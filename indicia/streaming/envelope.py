@@ -28,6 +28,9 @@ VARIANT = "__v"
 
 
 
+# Numbers too large for a double read as these texts.
+_NOT_FINITE = ('"Infinity"', '"-Infinity"', '"NaN"')
+
 # JSON kind from the first character of a node's JSON text.
 _KINDS = {'"': "STRING", "{": "OBJECT", "[": "ARRAY", "n": "NULL", "t": "BOOLEAN", "f": "BOOLEAN",
           "-": "NUMBER", **{str(d): "NUMBER" for d in range(10)}}
@@ -42,7 +45,9 @@ def _kind_of(node: Column) -> Column:
     names the type too, but builds a full schema string per row and costs
     several times the parse itself.)"""
     kinds = F.create_map(*[F.lit(x) for kv in _KINDS.items() for x in kv])
-    return F.try_element_at(kinds, F.substring(F.to_json(node), 1, 1))
+    text = F.to_json(node)
+    return (F.when(text.isin(*_NOT_FINITE) & (F.schema_of_variant(node) != "STRING"), F.lit("NUMBER"))
+            .otherwise(F.try_element_at(kinds, F.substring(text, 1, 1))))
 
 
 def json_type(v: Column, path: str) -> Column:
@@ -56,8 +61,16 @@ def is_object_text(body: Column) -> Column:
 
 
 def with_variant(df: DataFrame, body: str = "body") -> DataFrame:
-    """Add the parsed body as a hidden variant column."""
-    return df.withColumn(VARIANT, F.try_parse_json(F.col(body)))
+    """Add the parsed body as a hidden variant column, NULL unless the whole text is one JSON value.
+
+    The parser stops after the first value and ignores what follows.  The body is therefore read as
+    the first element of an array whose second and last element is known."""
+    framed = F.try_parse_json(F.concat(F.lit("["), F.col(body), F.lit(',"end"]')))
+    whole = ((F.try_variant_get("__framed", "$[1]", "string") == "end")
+             & F.try_variant_get("__framed", "$[2]", "variant").isNull())
+    return (df.withColumn("__framed", framed)
+            .withColumn(VARIANT, F.when(whole, F.try_variant_get("__framed", "$[0]", "variant")))
+            .drop("__framed"))
 
 
 def rejection_reason(v: Column, body: Column) -> Column:
@@ -79,6 +92,16 @@ def derive(df: DataFrame, columns: list[Column]) -> DataFrame:
     return df.select("*", F.inline(F.array(F.struct(*columns))))
 
 
+def _number_as_written(body: Column, read: Column) -> Column:
+    """The text of ``dados.ano`` in the body, given the text that Spark reads there.
+
+    Spark rewrites fractions and exponents (2024.50 becomes 2024.5).  The written form is then the
+    first number of a member "ano" with the same value."""
+    written = F.filter(F.regexp_extract_all(body, F.lit('"ano"\\s*:\\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1)),
+                       lambda x: x.try_cast("double") == read.try_cast("double"))
+    return F.when(read.rlike("^-?[0-9]+$"), read).otherwise(F.coalesce(F.get(written, F.lit(0)), read))
+
+
 def landing_keys(v: Column, body: Column) -> list[Column]:
     """Landing key of a valid envelope: ano, uf, data, evento_id (all text).
 
@@ -87,7 +110,9 @@ def landing_keys(v: Column, body: Column) -> list[Column]:
     ``data`` the first ten characters of the timestamp text.
     """
     return [
-        F.get_json_object(body, "$.dados.ano").alias("ano"),
+        F.when(json_type(v, "$.dados.ano") == "NUMBER",
+               _number_as_written(body, F.get_json_object(body, "$.dados.ano")))
+        .otherwise(F.get_json_object(body, "$.dados.ano")).alias("ano"),
         F.try_variant_get(v, "$.dados.sigla_uf", "string").alias("uf"),
         F.substring(F.try_variant_get(v, "$.timestamp", "string"), 1, 10).alias("data"),
         F.try_variant_get(v, "$.evento_id", "string").alias("evento_id"),

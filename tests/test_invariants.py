@@ -54,14 +54,3 @@ def test_library_plans_hold_no_row_python_udf(spark):
                  "quality_suite", "stream_batch_counts", "alarm_state_history"):
         plan = getattr(catalog, name)(spark, folder)._jdf.queryExecution().executedPlan().toString()
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, name
-
-
-def test_spread_only_shuffles_a_narrow_input(spark):
-    from indicia.operators import spread
-
-    narrow = spark.createDataFrame([(i,) for i in range(50)], "i long").coalesce(1)
-    wide = spark.range(0, 50, numPartitions=8).toDF("i")
-    spread_narrow = spread(narrow, 8)
-    assert spread_narrow.rdd.getNumPartitions() == 8
-    assert sorted(r[0] for r in spread_narrow.collect()) == list(range(50))
-    assert spread(wide, 8) is wide
