@@ -2,6 +2,9 @@
 
 Each stage takes (spark, documents, source folder) and returns a table, which is stored and read
 again by the next one.  All but the last return the columns of the documents.
+
+Verdicts name documents by doc_id, so rows without one leave in the first stage, and different
+documents must have different ones.  A row that repeats as a whole counts once.
 """
 
 from __future__ import annotations
@@ -25,8 +28,9 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The first document of each class of near duplicates: five-word shingles, 0.8 or more alike."""
-    first = similar_documents(docs, k=5, percent=80).filter("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    first = similar_documents(docs, k=5, percent=80).filter("doc_id = component_id").groupBy("doc_id").count()
+    once, repeated = (docs.join(first.filter(rows), "doc_id", "left_semi") for rows in ("count = 1", "count > 1"))
+    return once.union(repeated.dropDuplicates())
 
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
