@@ -21,6 +21,7 @@ from indicia.quality import (
 )
 from indicia.quality.suite import MUNICIPAL_KEY, STATE_KEY, municipal_references
 from indicia.session import (
+    DELIVERIES_TABLE,
     MESSAGES_TABLE,
     METRIC_POINTS_TABLE,
     MUNICIPAL_RESULTS_TABLE,
@@ -30,7 +31,7 @@ from indicia.session import (
     load,
     work_dir,
 )
-from indicia.sources import read_snapshot, write_snapshot
+from indicia.sources import GOLD_DATE, read_snapshot, write_snapshot
 from indicia.streaming import envelope, events, landing
 
 BATCH_TABLES = (STATE_RESULTS_TABLE, STATE_TARGETS_TABLE, MUNICIPAL_RESULTS_TABLE,
@@ -139,6 +140,14 @@ def critical_municipalities(spark: SparkSession, source_dir: str) -> DataFrame:
     return analysis.critical_municipalities(silver_municipalities(spark, source_dir))
 
 
+def intervention_simulation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analysis.intervention_simulation(silver_municipalities(spark, source_dir))
+
+
+def literacy_rate_factors(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analysis.literacy_rate_factors(silver_municipalities(spark, source_dir))
+
+
 def participation_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return analysis.participation_summary(silver_municipalities(spark, source_dir))
 
@@ -299,6 +308,15 @@ def stream_event_landing(spark: SparkSession, source_dir: str) -> DataFrame:
         "ano", "uf", "data", "evento_id", "message_id", "body")
 
 
+def stream_results_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the rates that landed events give, beside the batch results, as a date's table."""
+    latest = envelope.with_measures(stream_latest(spark, source_dir))
+    rates = analysis.streamed_state_rates(latest, clean_state_results(spark, source_dir))
+    root = work_dir(spark, "streamed-rates")
+    write_snapshot(rates, root, "streamed_state_rates", "2024-07-01", GOLD_DATE)
+    return read_snapshot(spark, root, "streamed_state_rates", "2024-07-01", GOLD_DATE)
+
+
 # --- monitoring ---------------------------------------------------------------
 
 def _points(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -321,6 +339,13 @@ def alarm_state_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return alarms.alarm_state_history(_points(spark, source_dir))
 
 
+def alarm_stream_updates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the alarm stream over all metric deliveries and return every update."""
+    base = work_dir(spark, "alarm-updates")
+    alarms.run_alarm_updates(spark, source_dir, f"{base}/updates", f"{base}/checkpoint", f"{DELIVERIES_TABLE}.parquet")
+    return spark.read.parquet(f"{base}/updates")
+
+
 # --- snapshots ----------------------------------------------------------------
 
 def snapshot_write_municipal(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -7,8 +7,12 @@ points gives no row and does not fire.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from indicia.monitoring.metrics import PRODUCTION_NAMESPACE
 
@@ -114,3 +118,57 @@ def alarm_ingest_stream(points: DataFrame, namespace: str = PRODUCTION_NAMESPACE
     """Ingest alarm over a metric stream (see :func:`hourly_alarm_stream`)."""
     _, metric, stat, op, thr, col = INGEST_ALARM
     return hourly_alarm_stream(points, metric, stat, op, thr, col, namespace, lateness)
+
+
+_UPDATE = ("alarm_name string, namespace string, hour long, batch_id long, points long, value double, state string, "
+           "previous_state string")
+_HOUR_STATE = "points long, value double, state string"
+
+
+def _revise(key: tuple, frames: Iterator[pd.DataFrame], known: GroupState) -> Iterator[pd.DataFrame]:
+    """One row for each delivery batch that brings points of an alarm's hour."""
+    name, namespace, hour = key
+    _, _, stat, op, threshold, _ = QUALITY_ALARM if name == QUALITY_ALARM[0] else INGEST_ALARM
+    parts = [frame.groupby("batch_id")["value"].agg(["size", stat]) for frame in frames]
+    batches = pd.concat(parts).groupby(level=0).agg({"size": "sum", stat: stat}).sort_index()
+    points, value, state = known.get if known.exists else (0, None, None)
+    out = []
+    for batch, size, brought in batches.itertuples():
+        points += int(size)
+        value = float(brought) if value is None else float(value + brought if stat == "sum" else min(value, brought))
+        previous, state = state, "ALARM" if _OPS[op](value, threshold) else "OK"
+        out.append((name, namespace, hour, batch, points, value, state, previous))
+    known.update((points, value, state))
+    yield pd.DataFrame(out, columns=["alarm_name", "namespace", "hour", "batch_id", "points", "value", "state",
+                                     "previous_state"])
+
+
+def alarm_updates(deliveries: DataFrame) -> DataFrame:
+    """Both alarms over a stream of delivered points, hour by hour in every namespace.
+
+    Each delivery batch gives one row per hour that it brings points for, with the points and the
+    statistic so far, the hour's state, and its state before.  A point revises its hour however late it
+    comes, so the state of an hour (three values) is kept for good; a long-running stream should keep
+    it in the RocksDB state store.  Batches arrive in rising ``batch_id``.  Write in append mode.
+    """
+    name = F.when(F.col("metric_name") == QUALITY_ALARM[1], QUALITY_ALARM[0]).when(
+        F.col("metric_name") == INGEST_ALARM[1], INGEST_ALARM[0])
+    points = deliveries.select(name.alias("alarm_name"), "namespace", F.floor(F.unix_seconds("ts") / 3600).alias("hour"),
+                               "batch_id", "value").where("alarm_name is not null")
+    updates = points.groupBy("alarm_name", "namespace", "hour").applyInPandasWithState(
+        _revise, _UPDATE, _HOUR_STATE, "append", GroupStateTimeout.NoTimeout)
+    return updates.select("alarm_name", "namespace", F.timestamp_seconds(F.col("hour") * 3600).alias("hour_start"),
+                          "batch_id", "points", "value", "state", "previous_state")
+
+
+def run_alarm_updates(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
+                      file_glob: str = "*.parquet") -> None:
+    """Evaluate the deliveries that have come in since the last run, and append the updates to ``out_dir``.
+
+    The checkpoint and the files' own log make each update appear once, also after a restart.
+    """
+    schema = ("batch_id long, namespace string, metric_name string, value double, unit string, ts timestamp, "
+              "dimensions map<string, string>")
+    deliveries = spark.readStream.schema(schema).option("pathGlobFilter", file_glob).parquet(source_dir)
+    (alarm_updates(deliveries).writeStream.format("parquet").option("checkpointLocation", checkpoint_dir)
+     .option("path", out_dir).trigger(availableNow=True).start().awaitTermination())

@@ -5,11 +5,11 @@ regional spread, abrupt drops and unmatched ids.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from indicia.functions import classify_gap, code_text, state_code
-from indicia.operators import column_family, period_join, rank_desc_by_values
+from indicia.operators import column_family, enrich_left, period_join, rank_desc_by_values
 from indicia.plans.cleaning import (
     LEVEL_SHARE,
     MUNICIPALITY,
@@ -206,3 +206,64 @@ def network_gap_by_state(clean_state_results: DataFrame,
          .agg(mean_of(municipal).alias("municipal_rate"), mean_of(state_run).alias("state_rate"),
               mean_of(total).alias("total_rate")))
     return g.withColumn("state_minus_municipal", F.col("state_rate") - F.col("municipal_rate"))
+
+
+def intervention_simulation(silver_municipalities: DataFrame, gain: float = 10.0, network: str = TOTAL,
+                            year: int = CURRENT_YEAR, critical: float = CRITICAL_RATE) -> DataFrame:
+    """What ``gain`` points more in every critical municipality would do, per region.
+
+    The region is the first digit of the municipality code.  A rate below ``critical`` rises by
+    ``gain``, to 100 at most; other rates stay, and an unknown rate satisfies no condition.
+    """
+    rate, target = F.col(RATE), F.col(TARGET_2030)
+    t = (total_network(silver_municipalities, network).where(F.col(YEAR) == F.lit(year))
+         .withColumn("after", F.when(rate < critical, F.least(rate + gain, F.lit(100.0))).otherwise(rate)))
+    return t.groupBy(F.substring(MUNICIPALITY, 1, 1).alias("region")).agg(
+        F.count(F.lit(1)).alias("municipalities"), F.count_if(rate < critical).alias("treated"),
+        F.avg(rate).alias("mean_before"), F.avg("after").alias("mean_after"),
+        F.count_if(F.col("after") < critical).alias("critical_after"),
+        F.count_if(target - rate <= 0).alias("on_target_before"),
+        F.count_if(target - F.col("after") <= 0).alias("on_target_after"))
+
+
+def literacy_rate_factors(silver_municipalities: DataFrame) -> DataFrame:
+    """Which recorded factors go with high or low municipal rates, and how strongly.
+
+    One row per factor and level: its rows and mean rate, how far that mean lies above the mean of
+    all rows where the factor is known, and strength, the share of the rates' variance that the
+    factor's levels explain (0 to 1, equal for all levels of a factor).  Participation counts in steps
+    of ten points.  These are associations: factors that go together each show the shared effect.
+    """
+    band = F.floor(F.col(PARTICIPATION) / 10) * 10
+    levels = {"state": state_code(F.col(MUNICIPALITY)), "network": F.col(NETWORK), "year": F.col(YEAR),
+              "participation": F.when(F.col(PARTICIPATION).isNotNull(), F.concat(band.cast("string"), F.lit("+")))}
+    listed = F.array(*(F.struct(F.lit(name).alias("factor"), level.cast("string").alias("level"))
+                       for name, level in levels.items()))
+    groups = (silver_municipalities.where(F.col(RATE).isNotNull()).select(F.col(RATE), F.inline(listed))
+              .where(F.col("level").isNotNull()).groupBy("factor", "level")
+              .agg(F.count(F.lit(1)).alias("rows"), F.avg(RATE).alias("mean_rate"), F.var_pop(RATE).alias("within")))
+    everything = Window.partitionBy("factor")
+    rows, mean = F.col("rows"), F.col("mean_rate")
+    total = F.sum(rows).over(everything)
+    placed = groups.withColumn("difference", mean - F.sum(rows * mean).over(everything) / total)
+    between = F.sum(rows * F.col("difference") * F.col("difference")).over(everything)
+    spread = between + F.sum(rows * F.col("within")).over(everything)
+    return placed.select("factor", "level", "rows", "mean_rate", "difference",
+                         F.when(spread > 0, between / spread).alias("strength"))
+
+
+def streamed_state_rates(latest: DataFrame, clean_state_results: DataFrame) -> DataFrame:
+    """Literacy rates by year, state and network from landed events, beside the batch results.
+
+    ``latest`` holds one current event per landing key, with rede, taxa_alfabetizacao and
+    total_alunos_avaliados of its body.  A rate weighs as much as the pupils behind it; events without
+    a rate or pupils only count in ``events``.  Null keys are values of their own.
+    """
+    rate, pupils = F.col(RATE), F.col("total_alunos_avaliados")
+    weight = F.when(rate.isNotNull() & (pupils > 0), pupils)
+    streamed = latest.groupBy("ano", "uf", NETWORK).agg(
+        F.count(F.lit(1)).alias("events"), (F.sum(rate * weight) / F.sum(weight)).alias("streamed_rate"))
+    batch = (clean_state_results.groupBy(F.col(YEAR).cast("string").alias("ano"), F.col(STATE).alias("uf"), NETWORK)
+             .agg(F.avg(RATE).alias("batch_rate")))
+    return (enrich_left(streamed, batch, ["ano", "uf", NETWORK], ["batch_rate"])
+            .withColumn("difference", F.col("streamed_rate") - F.col("batch_rate")))

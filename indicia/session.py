@@ -14,6 +14,7 @@ MUNICIPAL_RESULTS_TABLE = "municipal_results"
 MUNICIPAL_TARGETS_TABLE = "municipal_targets"
 MESSAGES_TABLE = "queue_messages"
 METRIC_POINTS_TABLE = "metric_points"
+DELIVERIES_TABLE = "metric_deliveries"
 
 
 def table_path(source_dir: str, name: str) -> str:

@@ -12,6 +12,7 @@ from indicia.sources.snapshots import (
     path_exists,
     read_audit,
     read_snapshot,
+    snapshot_changes,
     snapshot_exists,
     snapshot_history,
     snapshot_path,
@@ -35,6 +36,7 @@ __all__ = [
     "read_audit",
     "read_csv_text",
     "read_snapshot",
+    "snapshot_changes",
     "snapshot_exists",
     "snapshot_history",
     "snapshot_path",

@@ -122,6 +122,26 @@ def snapshot_history(spark: SparkSession, root: str, tables: list[str],
                     F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows")))
 
 
+def snapshot_changes(spark: SparkSession, root: str, table: str, keys: list[str], before: dt.date | str,
+                     after: dt.date | str, date_col: str = BRONZE_DATE) -> DataFrame:
+    """Keys whose rows differ between two snapshots of a table: added, removed or revised.
+
+    A key stands for its set of distinct rows over all columns; null equals null and NaN equals NaN,
+    also in the key.  A column that only one snapshot has is null in the other.  rows_before and
+    rows_after count those rows.  Fails with PATH_NOT_FOUND when either snapshot does not exist.
+    """
+    old, new = (read_snapshot(spark, root, table, date, date_col) for date in (before, after))
+    both = old.withColumn("__new", F.lit(False)).unionByName(new.withColumn("__new", F.lit(True)),
+                                                             allowMissingColumns=True)
+    rows = both.groupBy(*(c for c in both.columns if c != "__new")).agg(
+        F.bool_or(~F.col("__new")).alias("__before"), F.bool_or("__new").alias("__after"))
+    n_before, n_after = F.col("rows_before"), F.col("rows_after")
+    change = F.when(n_before == 0, "added").when(n_after == 0, "removed").otherwise("revised")
+    return (rows.groupBy(*keys).agg(F.count_if("__before").alias("rows_before"), F.count_if("__after").alias("rows_after"),
+                                    F.bool_or(F.col("__before") != F.col("__after")).alias("__differs"))
+            .where("__differs").select(*keys, change.alias("change"), "rows_before", "rows_after"))
+
+
 AUDIT_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
     T.StructField("run_date", T.DateType()),

@@ -150,6 +150,14 @@ def _whole(v: Column, path: str) -> Column:
     return F.when((json_type(v, path) == F.lit("NUMBER")) & exact, whole)
 
 
+def with_measures(events: DataFrame, body: str = "body") -> DataFrame:
+    """Events with the network, rate and pupil count of their bodies (NULL if absent or of another type)."""
+    v = F.col(VARIANT)
+    return derive(with_variant(events, body), [
+        _text(v, "$.dados.rede").alias("rede"), _number(v, "$.dados.taxa_alfabetizacao").alias("taxa_alfabetizacao"),
+        _whole(v, "$.dados.total_alunos_avaliados").alias("total_alunos_avaliados")]).drop(VARIANT)
+
+
 def parse_events(messages: DataFrame, body: str = "body") -> DataFrame:
     """Typed event columns of every body that is a JSON object with unique
     member names; a field of the wrong JSON type, or absent, is NULL."""
