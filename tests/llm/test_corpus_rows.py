@@ -166,6 +166,29 @@ def test_similar_documents_equal_all_pairs(documents, nothing, k, percent):
     assert similar_documents(nothing, k, percent).count() == 0
 
 
+@pytest.mark.parametrize("k, percent", [(3, 90), (5, 80)])
+def test_longer_and_shorter_copies_are_similar(spark, k, percent):
+    draw = random.Random(11)
+    texts, group = [], []
+    for n, copies in [(40, 70), (60, 50), (200, 40), (400, 1), (1000, 1), (1500, 1), (6000, 1)]:
+        words = [f"w{draw.randint(0, 10**9)}" for _ in range(n)]
+        variants = [words, words[:n * 94 // 100], words + [f"x{i}" for i in range(n * 3 // 100)]]
+        group += [len(texts)] * len(variants) * copies
+        texts += [" ".join(x) for x in variants] * copies
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in similar_documents(docs, k, percent).collect()} == dict(enumerate(group))
+
+
+def test_links_in_a_large_component(spark):
+    draw = random.Random(12)
+    words = [f"w{draw.randint(0, 10**9)}" for _ in range(1000)]
+    docs = spark.createDataFrame([(n, " ".join(words[:n + 2])) for n in range(100, 998)], "doc_id long, text string")
+    rows = similar_documents(docs, 3, 90).collect()
+    assert {(r.doc_id, r.n_shingles, r.component_id) for r in rows} == {(n, n, 100) for n in range(100, 998)}
+    alike = {n: sum(10 * min(n, m) >= 9 * max(n, m) for m in range(100, 998)) - 1 for n in range(100, 998)}
+    assert {r.doc_id: r.n_links for r in rows} == alike
+
+
 def test_components_of_long_chains(spark):
     edges = [(i, i + 1) for i in range(100, 160)] + [(5, 9), (9, 5), (7, 7), (None, 3)] + [(1000, i) for i in range(900, 950)]
     rows = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
