@@ -2,7 +2,7 @@
 
 Spaced seeds: a mask such as 11101011 takes the words under its ones and ignores the others.  Both
 masks used here together fit every stretch of 13 words with at most two replaced ones, wherever
-these lie.  Documents and benchmark items meet on equal mask hashes, and the words around each hit
+these lie.  Items shorter than that have masks of their own length.  Documents and benchmark items meet on equal mask hashes, and the words around each hit
 are then compared one by one.
 """
 
@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -34,19 +35,43 @@ def seed_hashes(words: np.ndarray, mask: str) -> np.ndarray:
     return mix(out + np.uint64(len(mask)))
 
 
+def masks_for(length: int, agree: float) -> tuple[str, ...]:
+    """Masks that find an item of ``length`` words wherever its replaced words lie.
+
+    A short item is cut into three parts more than it may have replaced words.  Each mask leaves out as
+    many parts as there may be such words, so one of the masks avoids them all.
+    """
+    if length >= _WINDOW:
+        return MASKS
+    replaced = length - math.ceil(agree * length)
+    parts = np.array_split(np.arange(length), min(length, replaced + 3))
+    masks = set()
+    for left_out in combinations(parts, replaced):
+        gone = {int(i) for part in left_out for i in part}
+        masks.add("".join("0" if i in gone else "1" for i in range(length)).strip("0"))
+    return tuple(sorted(masks))
+
+
 class _Items:
     """A block of benchmark items: their words, and an index from seed hash to word position."""
 
-    def __init__(self, ids: list[int | None], words: list[np.ndarray]):
+    def __init__(self, ids: list[int | None], words: list[np.ndarray], agree: float):
         self.ids = pa.array(ids, pa.int64())
         self.words = np.concatenate(words)
         self.first = np.concatenate([[0], np.cumsum([len(w) for w in words])])
         self.seeds = []
         self.maybe = np.zeros(1 << _FILTER_BITS, dtype=bool)
         owner = np.repeat(np.arange(len(ids)), np.diff(self.first))
-        for mask in MASKS:
+        lengths = np.minimum(np.diff(self.first), _WINDOW)
+        users = {}
+        for length in np.unique(lengths):
+            for mask in masks_for(int(length), agree):
+                users.setdefault(mask, []).append(length)
+        self.masks = tuple(users)
+        for mask in self.masks:
             hashes = seed_hashes(self.words, mask)
-            at = np.flatnonzero(owner[: len(hashes)] == owner[len(mask) - 1 :][: len(hashes)])
+            at = np.flatnonzero((owner[: len(hashes)] == owner[len(mask) - 1 :][: len(hashes)])
+                                & np.isin(lengths, users[mask])[owner[: len(hashes)]])
             order = np.argsort(hashes[at], kind="stable")
             self.seeds.append((hashes[at][order], at[order]))
             self.maybe[hashes[at] >> np.uint64(64 - _FILTER_BITS)] = True
@@ -54,7 +79,7 @@ class _Items:
     def hits(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(word position in the documents, position in the items) of every equal seed."""
         found = []
-        for mask, (sorted_hashes, positions) in zip(MASKS, self.seeds):
+        for mask, (sorted_hashes, positions) in zip(self.masks, self.seeds):
             hashes = seed_hashes(words, mask)
             at = np.flatnonzero(self.maybe[hashes >> np.uint64(64 - _FILTER_BITS)])
             left = np.searchsorted(sorted_hashes, hashes[at], side="left")
@@ -97,8 +122,7 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, agree: float = 0.8,
     A passage counts where, for some alignment of item and document, at least ``agree`` of 13 words
     in a row are equal (of all words, for an item shorter than that).  Words are parted by white
     space, and A-Z equal a-z.  One row per document and item, with the longest such stretch (ties:
-    the first).  Null and empty texts match nothing, nor do items shorter than a mask (8 words).
-    Equal items are all reported.
+    the first).  Null and empty texts match nothing.  Equal items are all reported.
 
     Items are held in memory in blocks of about ``block_words`` words; a larger benchmark takes one
     pass over the documents per block, so what a task holds doesn't grow with it.
@@ -110,7 +134,7 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, agree: float = 0.8,
             yield pa.RecordBatch.from_arrays([batch.column("item_id"), listed], ["item_id", "words"])
 
     items = (benchmark.select("item_id", "text").mapInArrow(item_words, "item_id long, words array<long>")
-             .filter(F.size("words") >= min(map(len, MASKS))))
+             .filter(F.size("words") > 0))
     total = items.agg(F.sum(F.size("words"))).first()[0] or 0
     blocks = math.ceil(total / block_words)
     found = documents.sparkSession.createDataFrame([], _FOUND)
@@ -129,7 +153,7 @@ def _search(documents: DataFrame, rows: list, agree: float) -> DataFrame:
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, words = shared.value
-        items = _Items(ids, [w.view(np.uint64) for w in words])
+        items = _Items(ids, [w.view(np.uint64) for w in words], agree)
         for batch in in_slices(batches):
             w = words_of(batch.column("text"), lower=True)
             found = np.array(_overlaps(w.hashes, w.first, items, agree), dtype=np.int64).reshape(-1, 5)

@@ -203,6 +203,18 @@ def test_masks_find_two_replaced_words_in_thirteen():
                    for mask in MASKS for at in range(13 - len(mask) + 1))
 
 
+def test_short_items_are_found_with_every_allowed_replacement(spark):
+    texts, items = [], []
+    for n in range(1, 13):
+        words = [f"i{n}w{j}" for j in range(n)]
+        items.append((n, " ".join(words)))
+        for gone in itertools.combinations(range(n), n - -(-4 * n // 5)):
+            texts.append((n, " ".join(["before", *("other" if j in gone else w for j, w in enumerate(words)), "after"])))
+    docs = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(texts)], "doc_id long, text string")
+    found = contaminated(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(i, n) for i, (n, _) in enumerate(texts)}
+
+
 def test_contaminated_documents(spark, documents, nothing):
     draw = random.Random(3)
     items = [" ".join(f"w{draw.randint(0, 10**6)}" for _ in range(n)) for n in (13, 30, 5)]
@@ -215,7 +227,7 @@ def test_contaminated_documents(spark, documents, nothing):
         found = {(r.doc_id, r.item_id): (r.start_word, r.end_word, r.n_equal)
                  for r in contaminated(docs, benchmark, block_words=block).collect()}
         assert found[0, None] == (1, 14, 13) and found[1, None] == (1, 14, 11)
-        assert set(found) == {(0, None), (1, None), (3, 1)}
+        assert set(found) == {(0, None), (1, None), (3, 1), (4, 2)} and found[4, 2] == (0, 5, 5)
     assert contaminated(documents, benchmark).count() == 0 and contaminated(nothing, benchmark).count() == 0
     assert contaminated(docs, benchmark.limit(0)).count() == 0
 
