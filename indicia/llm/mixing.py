@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from indicia.llm.running import running_total, shuffled_running_total
@@ -20,6 +20,7 @@ from indicia.llm.words import in_slices, word_counts
 from indicia.session import checkpoint_root, load
 
 _SCHEDULE_PARTS = 4096
+_RUN = 1 << 16
 
 
 def document_sizes(documents: DataFrame) -> DataFrame:
@@ -57,9 +58,14 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, m
             .select("source", "source_size", F.least("limit", F.col("weight") * F.col("factor")).alias("target")))
 
 
+def times_modulo(x: Column, factor: int, size: int) -> Column:
+    """x * factor modulo size, for numbers below ``size``, which may have 40 bits."""
+    high, low = F.shiftright(x, 20), x.bitwiseAND(F.lit((1 << 20) - 1))
+    return ((high * factor % size) * (1 << 20) + low * factor) % size
+
+
 def _schedule(targets: DataFrame, block_words: int) -> DataFrame:
     """(slot, source, pass, block, words): which block of which source each slot takes."""
-    spark = targets.sparkSession
     blocks = F.ceil(F.col("source_size") / block_words)
     goal = F.round("target").cast("long")
     passes = F.floor(goal / F.col("source_size"))
@@ -72,8 +78,11 @@ def _schedule(targets: DataFrame, block_words: int) -> DataFrame:
     step, size = 1, 1
     while size < total:
         step, size = size, step + size
-    points = spark.range(size).select(F.col("id").alias("slot"), (F.col("id") * step % size).alias("point"))
-    dealt = points.join(line, (F.col("point") < F.col("end")) & (F.col("point") >= F.col("end") - F.col("slots")))
+    # Slot and point belong together one to one, so a source's points name its slots.
+    runs = (line.withColumn("run", F.explode(F.expr(f"sequence(end - slots, end - 1, {_RUN}L)")))
+            .repartition("source", "run"))
+    dealt = (runs.withColumn("point", F.explode(F.sequence(F.col("run"), F.least(F.col("run") + _RUN, F.col("end")) - 1)))
+             .withColumn("slot", times_modulo(F.col("point"), pow(step, -1, size), size)))
     ranked = running_total(dealt, F.col("source"), F.floor(F.col("slot") * _SCHEDULE_PARTS / size),
                            [F.col("slot")], F.lit(1), "rank")
     block, turn = F.col("rank") % F.col("blocks"), F.floor(F.col("rank") / F.col("blocks"))
@@ -83,8 +92,9 @@ def _schedule(targets: DataFrame, block_words: int) -> DataFrame:
 
 
 def mix(sizes: DataFrame, targets: DataFrame, block_words: int = 4096, seed: int = 0) -> DataFrame:
-    """(slot, pass, doc_id, start_word, end_word): the mix, read by slot and then start.
+    """(slot, pass, doc_id, row, start_word, end_word): the mix, read by slot and then start.
 
+    sizes: (row, doc_id, source, size), where ``row`` tells rows with equal ids apart.
     The last slot of a source ends at its target, so the words taken differ from it by less than one.
     A document may be cut where blocks meet; its other part is in the next block.  Empty documents
     are in no slot.  The same input gives the same mix in every run.
@@ -96,21 +106,24 @@ def mix(sizes: DataFrame, targets: DataFrame, block_words: int = 4096, seed: int
     slots = _schedule(targets, block_words).withColumnsRenamed({"source": "from", "block": "number"})
     start = F.col("block") * block_words
     return (pieces.join(slots, F.col("source").eqNullSafe(F.col("from")) & (F.col("block") == F.col("number")))
-            .select("slot", "pass", "doc_id", (F.greatest("at", start) - F.col("at")).alias("start_word"),
+            .select("slot", "pass", "doc_id", "row", (F.greatest("at", start) - F.col("at")).alias("start_word"),
                     (F.least(F.col("at") + F.col("size"), start + F.col("words")) - F.col("at")).alias("end_word"))
             .filter("end_word > start_word"))
 
 
 def taken_words(documents: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5,
                 most: float = 2.0) -> DataFrame:
-    """(doc_id, size, source_size, target, taken) of every document; taken counts repeats."""
+    """(doc_id, size, source_size, target, taken) of every row of ``documents``; taken counts repeats.
+
+    Rows that share a doc_id, or have none, are documents of their own.  Null texts have no words, and a
+    null source is a source.
+    """
     checkpoint_root(documents.sparkSession)
-    sizes = document_sizes(documents).checkpoint()
+    sizes = document_sizes(documents).withColumn("row", F.monotonically_increasing_id()).checkpoint()
     targets = source_targets(sizes, weights, share, most).checkpoint()
-    taken = (mix(sizes, targets).groupBy(F.col("doc_id").alias("taken_id"))
-             .agg(F.sum(F.col("end_word") - F.col("start_word")).alias("taken")))
+    taken = mix(sizes, targets).groupBy("row").agg(F.sum(F.col("end_word") - F.col("start_word")).alias("taken"))
     named = targets.withColumnRenamed("source", "from")
-    return (sizes.join(taken, F.col("doc_id") == F.col("taken_id"), "left")
+    return (sizes.join(taken, "row", "left")
             .join(named, F.col("source").eqNullSafe(F.col("from")))
             .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")))
 
@@ -118,12 +131,13 @@ def taken_words(documents: DataFrame, weights: tuple[float, ...] = (3, 1, 2), sh
 def mixed_documents(documents: DataFrame, **how) -> DataFrame:
     """The documents of the mix, whole: each as often as the mix takes its words, rounded.
 
-    Documents without words are in no mix.  All columns of ``documents`` stay.
+    Documents without words are in no mix.  All columns of ``documents`` stay.  Rows that share a doc_id,
+    or have none, stand in the mix equally often.
     """
-    times = F.round(F.col("taken") / F.col("size")).cast("int")
-    repeats = (taken_words(documents, **how).filter("size > 0")
-               .select(F.col("doc_id").alias("__id"), times.alias("__times")).filter("__times > 0"))
-    joined = documents.join(repeats, F.col("doc_id") == F.col("__id"))
+    times = F.round(F.sum("taken") / F.sum("size")).cast("int")
+    repeats = (taken_words(documents, **how).filter("size > 0").groupBy(F.col("doc_id").alias("__id"))
+               .agg(times.alias("__times")).filter("__times > 0"))
+    joined = documents.join(repeats, F.col("doc_id").eqNullSafe(F.col("__id")))
     return (joined.withColumn("__time", F.explode(F.sequence(F.lit(1), F.col("__times"))))
             .drop("__id", "__times", "__time"))
 

@@ -25,6 +25,7 @@ from indicia.session import checkpoint_root
 _MOST_CELLS = 1 << 27
 _PAGE = 32_768
 _ID_BLOCK = 4096
+_SLICES = 64
 _NO_IDS = hashlib.sha256(b"").hexdigest()
 _NODE = ("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens", "ends_sha256")
 
@@ -148,9 +149,12 @@ def prefix_trie(turns: DataFrame, silent: DataFrame | None = None, most_cells: i
     top, n_convs = everyone.union(quiet).agg(F.min("conv_id"), F.count(F.lit(1))).first()
 
     begun = ["depth", "a", "b"]
-    groups = (steps.filter("not own").groupBy(*begun)
-              .agg(F.min("conv_id").alias("node"), F.count(F.lit(1)).alias("n_convs")))
-    shared = steps.filter("not own").join(groups, begun).select(
+    # A beginning that very many share is joined back in slices, each in a task of its own.
+    inner = steps.filter("not own").withColumn("slice", F.pmod(F.xxhash64("conv_id"), F.lit(_SLICES)))
+    groups = (inner.groupBy(*begun).agg(F.min("conv_id").alias("node"), F.count(F.lit(1)).alias("n_convs"),
+                                        F.collect_set("slice").alias("slices"))
+              .withColumn("slice", F.explode("slices")).drop("slices"))
+    shared = inner.join(groups, [*begun, "slice"]).select(
         F.col("node").alias("conv_id"), "depth", F.col("conv_id").alias("member"), "last", "chars", "n_convs").checkpoint()
     above = F.lag("conv_id").over(Window.partitionBy("member").orderBy("depth"))
     nodes = (shared.withColumn("parent_conv_id", F.coalesce(above, F.lit(top))).filter("conv_id = member")
@@ -169,7 +173,7 @@ def prefix_trie(turns: DataFrame, silent: DataFrame | None = None, most_cells: i
     nodes = (nodes.join(children, ["conv_id", "depth"], "left").fillna(0, ["n_children"]).fillna(1, ["leaves"]).checkpoint())
     sums = _subtree_sums(nodes.select("conv_id", "depth", "leaves", "saved"), shared)
     ends = _ends(shared.filter("last").select("conv_id", "depth", "member"))
-    inner = nodes.drop("leaves").join(sums, ["conv_id", "depth"]).join(ends, ["conv_id", "depth"], "left")
+    grown = nodes.drop("leaves").join(sums, ["conv_id", "depth"]).join(ends, ["conv_id", "depth"], "left")
 
     root = (nodes.select("leaves", "saved", F.lit(0).alias("n"))
             .union(children.filter("depth = 0").select("leaves", F.lit(0), "n_children"))
@@ -181,7 +185,7 @@ def prefix_trie(turns: DataFrame, silent: DataFrame | None = None, most_cells: i
             .join(_ends(quiet.select(F.lit(top).cast("long").alias("conv_id"), F.lit(0).cast("long").alias("depth"),
                                      F.col("conv_id").alias("member"))), ["conv_id", "depth"], "left")
             .filter("n_convs > 0"))
-    grouped = inner.select(*_NODE).union(root.select(*_NODE)).fillna(_NO_IDS, ["ends_sha256"])
+    grouped = grown.select(*_NODE).union(root.select(*_NODE)).fillna(_NO_IDS, ["ends_sha256"])
 
     one, last = F.lit(1).cast("long"), F.col("last").cast("long")
     alone = lambda rows, parent: rows.select(

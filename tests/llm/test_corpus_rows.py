@@ -272,6 +272,43 @@ def test_mix_meets_its_targets(documents, nothing):
     assert mixing.mixed_documents(nothing).count() == 0
 
 
+def _plain_targets(sizes, weights=(3, 1, 2), share=1.5, most=2.0):
+    """Shares by weight, with the excess over a limit dealt again until there is none."""
+    weight = {s: weights[i % 3] for i, s in enumerate(sorted(sizes, key=lambda s: (s is None, s or "")))}
+    total, full = share * sum(sizes.values()), {}
+    while True:
+        rest = {s: w for s, w in weight.items() if s not in full}
+        left = total - sum(full.values())
+        target = {s: left * w / sum(rest.values()) for s, w in rest.items()} | full
+        over = [s for s in rest if target[s] > most * sizes[s]]
+        if not over:
+            return target
+        full |= {s: most * sizes[s] for s in over}
+
+
+def test_targets_equal_plain_ones(spark):
+    draw = random.Random(8)
+    for _ in range(3):
+        sizes = {s: draw.randint(1, 10 ** draw.randint(1, 5)) for s in ("a", "B", "ä", "b", None, "c", "")}
+        rows = spark.createDataFrame([(i, s, n) for i, (s, n) in enumerate(sizes.items())], "doc_id long, source string, size long")
+        found = {r.source: r.target for r in mixing.source_targets(rows, (3, 1, 2), 1.5, 2.0).collect()}
+        assert found == pytest.approx(_plain_targets(sizes))
+
+
+def test_repeated_and_missing_ids_are_rows_of_their_own(spark):
+    rows = [(i, "w " * 50, s) for i in (1, 1, 2, None, None) for s in ("a", "b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    taken = mixing.taken_words(docs).collect()
+    assert len(taken) == len(rows) and all(r.taken <= 100 for r in taken) and sum(r.taken for r in taken) == 750
+    assert mixing.mixed_documents(docs).filter("doc_id is null").count() > 0
+
+
+def test_products_beyond_64_bits(spark):
+    size, factor = 1_000_000_000_039, 618_033_988_751
+    found = spark.range(size - 5, size).select(F.col("id"), mixing.times_modulo(F.col("id"), factor, size).alias("x")).collect()
+    assert all(r.x == r.id * factor % size for r in found)
+
+
 def test_packing_loses_no_token(documents, nothing):
     encoder, found = TokenEncoder(read_vocabulary()), defaultdict(dict)
     for r in pack_documents(documents, read_vocabulary(), row_tokens=64, group_tokens=5000).collect():
