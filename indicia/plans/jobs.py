@@ -38,6 +38,8 @@ from indicia.sources import (
     path_exists,
     read_audit,
     read_snapshot,
+    replace_snapshot,
+    snapshot_exists,
     snapshot_path,
 )
 from indicia.streaming.events import stream_metrics
@@ -71,7 +73,7 @@ def _counted(df: DataFrame) -> tuple[DataFrame, Observation]:
 
 
 def _write(df: DataFrame, root: str, layer: str, table: str, date: dt.date, date_col: str) -> None:
-    df.write.mode("overwrite").parquet(snapshot_path(_layer(root, layer), table, date, date_col))
+    replace_snapshot(df, snapshot_path(_layer(root, layer), table, date, date_col))
 
 
 def _side_by_side(tasks: list[Callable[[], tuple]]) -> list[tuple]:
@@ -188,7 +190,7 @@ def quality_run(spark: SparkSession, root: str, run_date: dt.date | str) -> Data
     states, municipalities = read_silver(spark, root, date)
     suite = default_suite(uf, mun, meta_mun, states, municipalities)
     path = snapshot_path(_layer(root, QUALITY), "report", date, REPORT_DATE)
-    suite.write.mode("overwrite").parquet(path)
+    replace_snapshot(suite, path)
     return quality_report(spark.read.parquet(path))
 
 
@@ -245,7 +247,8 @@ def daily_batch_refresh(spark: SparkSession, manifest: Mapping[str, str], root:
     """The whole batch chain for one date: ingest, silver, gold, quality, metrics.
 
     Silver, gold and quality read this date's snapshots only.  When a table has none, they are skipped
-    with a warning; metrics are published and alarms evaluated in any case.  Failed checks do not stop
+    and each has a row with no rows written that names the missing tables; metrics are published and alarms
+    evaluated in any case.  Failed checks do not stop
     later stages, and a rerun of the date replaces that date's outputs.  With ``schemas`` each file is
     read once, without a pass to infer types.
 
@@ -260,6 +263,7 @@ def daily_batch_refresh(spark: SparkSession, manifest: Mapping[str, str], root:
                    if not path_exists(spark, snapshot_path(bronze_root(root), t, date, BRONZE_DATE))]
         if missing:
             _LOG.warning("%s: silver, gold and quality skipped, no snapshot of %s", date, ", ".join(missing))
+            out += [(layer, f"skipped: no snapshot of {', '.join(missing)}", 0) for layer in (SILVER, GOLD, QUALITY)]
         else:
             for r in silver_refresh(spark, root, date).collect():
                 out.append(("silver", r["silver_table"], int(r["silver_rows"])))
@@ -272,6 +276,29 @@ def daily_batch_refresh(spark: SparkSession, manifest: Mapping[str, str], root:
     return spark.createDataFrame(out, "layer string, table_name string, rows long")
 
 
+def run_report(spark: SparkSession, root: str, dates: list[dt.date | str]) -> DataFrame:
+    """What became of each date's run, to find outages and their end.
+
+    landed, rows_landed: tables in bronze and their rows.  failed: tables that the date's last ingest did not
+    land.  silver_written: whether both silver snapshots exist.  alarm_firing: whether the ingest alarm, as
+    that run evaluated it, fires in some hour of the date.
+    """
+    dates = [_date(d) for d in dates]
+    last = F.max_by(F.struct("rows", "ok"), F.col("logged_at"))
+    ingests = (read_audit(spark, root).groupBy("run_date", "table_name").agg(last.alias("a")).groupBy("run_date")
+               .agg(F.count_if("a.ok").alias("landed"), F.coalesce(F.sum("a.rows"), F.lit(0)).alias("rows_landed"),
+                    F.count_if(~F.col("a.ok")).alias("failed")))
+    known = []
+    for date in dates:
+        written = all(snapshot_exists(spark, _layer(root, SILVER), t, date, SILVER_DATE)
+                      for t in (SILVER_STATES, SILVER_MUNICIPALITIES))
+        hours = read_snapshot(spark, _layer(root, METRICS), "alarm_ingest", date, REPORT_DATE)
+        firing = hours.where(F.col("firing") & (F.to_date("hour_start") == F.lit(date))).limit(1).count() > 0
+        known.append((date, written, firing))
+    states = spark.createDataFrame(known, "run_date date, silver_written boolean, alarm_firing boolean")
+    return states.join(ingests, "run_date").select("run_date", "landed", "rows_landed", "failed", "silver_written", "alarm_firing")
+
+
 __all__ = [
     "daily_batch_refresh",
     "gold_previews",
@@ -281,6 +308,7 @@ __all__ = [
     "quality_run",
     "read_quality_suite",
     "read_silver",
+    "run_report",
     "silver_refresh",
     "silver_tables",
 ]

@@ -12,6 +12,9 @@ from indicia.sources.snapshots import (
     path_exists,
     read_audit,
     read_snapshot,
+    replace_snapshot,
+    replaced_snapshots,
+    roll_back_snapshot,
     snapshot_changes,
     snapshot_exists,
     snapshot_history,
@@ -36,6 +39,9 @@ __all__ = [
     "read_audit",
     "read_csv_text",
     "read_snapshot",
+    "replace_snapshot",
+    "replaced_snapshots",
+    "roll_back_snapshot",
     "snapshot_changes",
     "snapshot_exists",
     "snapshot_history",

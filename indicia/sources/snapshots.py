@@ -1,15 +1,18 @@
 """Dated Parquet snapshots: ``<root>/<table>/<date column>=<date>``.
 
-A run writes the whole leaf folder of its date with ``overwrite``: a rerun
-of the same date replaces it completely (also with empty input, which
-dynamic partition overwrite would not do), and other dates are never
-touched.  Reads address the leaf, so the date column is not returned and a
-missing snapshot is an error, not an empty table.
+A run writes its rows beside the leaf folder of its date and puts them in
+place once they are complete.  So a rerun of the same date replaces it
+completely (also with empty input), a rerun that stops leaves the earlier
+snapshot readable, and other dates are never touched.  What was replaced is
+kept under ``<root>/<table>/_replaced`` and can be put back.  Reads address
+the leaf, so the date column is not returned and a missing snapshot is an
+error, not an empty table.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +31,38 @@ def snapshot_path(root: str, table: str, date: dt.date | str, date_col: str = BR
     return f"{root.rstrip('/')}/{table}/{date_col}={_date_text(date)}"
 
 
+def _aside(path: str, state: str) -> str:
+    table, leaf = path.rsplit("/", 1)
+    return f"{table}/{state}/{leaf}"
+
+
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = path(target).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(path(target).getParent())
+    if not fs.rename(path(source), path(target)):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def _put_in_place(spark: SparkSession, source: str, path: str) -> None:
+    """Make ``source`` the snapshot at ``path``, and keep what was there."""
+    if path_exists(spark, path):
+        now = dt.datetime.now(dt.timezone.utc)
+        _move(spark, path, f"{_aside(path, '_replaced')}/{now:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}")
+    _move(spark, source, path)
+
+
+def replace_snapshot(df: DataFrame, path: str) -> None:
+    """Write ``df`` and make it the snapshot at ``path``.
+
+    Until all rows are written, readers get the earlier snapshot.  Putting
+    the new one in place takes two renames, which object stores do as copies.
+    """
+    incoming = f"{_aside(path, '_incoming')}/{uuid.uuid4().hex}"
+    df.write.parquet(incoming)
+    _put_in_place(df.sparkSession, incoming, path)
+
+
 def write_snapshot(df: DataFrame, root: str, table: str, date: dt.date | str,
                    date_col: str = BRONZE_DATE) -> int:
     """Write ``df`` as the snapshot of ``date``; return the rows written.
@@ -35,18 +70,43 @@ def write_snapshot(df: DataFrame, root: str, table: str, date: dt.date | str,
     The row count is observed during the write itself (no second pass).
     """
     obs = Observation()
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(
-        snapshot_path(root, table, date, date_col))
+    replace_snapshot(df.observe(obs, F.count(F.lit(1)).alias("rows")), snapshot_path(root, table, date, date_col))
     return int(obs.get["rows"])
 
 
+def replaced_snapshots(spark: SparkSession, root: str, table: str, date: dt.date | str,
+                       date_col: str = BRONZE_DATE) -> list[str]:
+    """The earlier deliveries kept for a date, by the time at which they were replaced."""
+    return _folders(spark, _aside(snapshot_path(root, table, date, date_col), "_replaced"))
+
+
+def roll_back_snapshot(spark: SparkSession, root: str, table: str, date: dt.date | str,
+                       delivery: str | None = None, date_col: str = BRONZE_DATE) -> str:
+    """Set a date back to an earlier delivery (default: the last one replaced); return its name.
+
+    The delivery that this takes out is kept like any other that was replaced.
+    """
+    kept = replaced_snapshots(spark, root, table, date, date_col)
+    if not kept or delivery not in (None, *kept):
+        raise ValueError(f"no such earlier delivery of {table} for {_date_text(date)}")
+    chosen, path = delivery or kept[-1], snapshot_path(root, table, date, date_col)
+    _put_in_place(spark, f"{_aside(path, '_replaced')}/{chosen}", path)
+    return chosen
+
+
 def read_snapshot(spark: SparkSession, root: str, table: str, date: dt.date | str,
                   date_col: str = BRONZE_DATE) -> DataFrame:
     """The snapshot of one table and date, without the date column.
 
-    Fails with PATH_NOT_FOUND when that snapshot does not exist.
+    Fails with PATH_NOT_FOUND when that snapshot does not exist.  If a run
+    stopped between the two renames, the delivery that it was replacing is read.
     """
-    return spark.read.parquet(snapshot_path(root, table, date, date_col))
+    path = snapshot_path(root, table, date, date_col)
+    if not path_exists(spark, path):
+        kept = replaced_snapshots(spark, root, table, date, date_col)
+        if kept:
+            path = f"{_aside(path, '_replaced')}/{kept[-1]}"
+    return spark.read.parquet(path)
 
 
 def snapshot_exists(spark: SparkSession, root: str, table: str, date: dt.date | str,
@@ -76,18 +136,20 @@ def path_bytes(spark: SparkSession, path: str) -> int:
     return int(fs.getContentSummary(p).getLength())
 
 
-def snapshot_dates(spark: SparkSession, root: str, table: str,
-                   date_col: str = BRONZE_DATE) -> list[str]:
-    """Dates that have a snapshot folder, from file-system metadata only."""
-    base = f"{root.rstrip('/')}/{table}"
+def _folders(spark: SparkSession, base: str) -> list[str]:
+    """Names of the folders in ``base``, in order; none if it doesn't exist."""
     if not path_exists(spark, base):
         return []
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(base)
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(base)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory())
+
+
+def snapshot_dates(spark: SparkSession, root: str, table: str,
+                   date_col: str = BRONZE_DATE) -> list[str]:
+    """Dates that have a snapshot folder, from file-system metadata only."""
     prefix = f"{date_col}="
-    return sorted(st.getPath().getName()[len(prefix):] for st in fs.listStatus(p)
-                  if st.isDirectory() and st.getPath().getName().startswith(prefix))
+    return [name[len(prefix):] for name in _folders(spark, f"{root.rstrip('/')}/{table}") if name.startswith(prefix)]
 
 
 def snapshot_history(spark: SparkSession, root: str, tables: list[str],

@@ -64,13 +64,13 @@ def with_variant(df: DataFrame, body: str = "body") -> DataFrame:
     """Add the parsed body as a hidden variant column, NULL unless the whole text is one JSON value.
 
     The parser stops after the first value and ignores what follows.  The body is therefore read as
-    the first element of an array whose second and last element is known."""
-    framed = F.try_parse_json(F.concat(F.lit("["), F.col(body), F.lit(',"end"]')))
-    whole = ((F.try_variant_get("__framed", "$[1]", "string") == "end")
-             & F.try_variant_get("__framed", "$[2]", "variant").isNull())
-    return (df.withColumn("__framed", framed)
+    the first element of an array whose second element is the body's own digest, which no body holds."""
+    end = F.sha2(F.col(body), 256)
+    framed = F.try_parse_json(F.concat(F.lit("["), F.col(body), F.lit(',"'), F.col("__end"), F.lit('"]')))
+    whole = F.try_variant_get("__framed", "$[1]", "string") == F.col("__end")
+    return (df.withColumn("__end", end).withColumn("__framed", framed)
             .withColumn(VARIANT, F.when(whole, F.try_variant_get("__framed", "$[0]", "variant")))
-            .drop("__framed"))
+            .drop("__framed", "__end"))
 
 
 def rejection_reason(v: Column, body: Column) -> Column:
@@ -95,10 +95,14 @@ def derive(df: DataFrame, columns: list[Column]) -> DataFrame:
 def _number_as_written(body: Column, read: Column) -> Column:
     """The text of ``dados.ano`` in the body, given the text that Spark reads there.
 
-    Spark rewrites fractions and exponents (2024.50 becomes 2024.5).  The written form is then the
-    first number of a member "ano" with the same value."""
-    written = F.filter(F.regexp_extract_all(body, F.lit('"ano"\\s*:\\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1)),
-                       lambda x: x.try_cast("double") == read.try_cast("double"))
+    Spark rewrites fractions and exponents (2024.50 becomes 2024.5).  Members named "ano" may also stand
+    elsewhere, with an equal value written otherwise.  The right form is the one whose members, all set to
+    null, take the value from ``dados.ano``.
+    """
+    member = '("ano"\\s*:\\s*)'
+    forms = F.array_distinct(F.regexp_extract_all(body, F.lit(member + "(-?[0-9][0-9.eE+-]*)"), F.lit(2)))
+    emptied = lambda form: F.regexp_replace(body, F.concat(F.lit(member + "\\Q"), form, F.lit("\\E(?![0-9.eE+-])")), F.lit("$1null"))
+    written = F.filter(forms, lambda form: F.get_json_object(emptied(form), "$.dados.ano").isNull())
     return F.when(read.rlike("^-?[0-9]+$"), read).otherwise(F.coalesce(F.get(written, F.lit(0)), read))
 
 

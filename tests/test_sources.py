@@ -97,3 +97,24 @@ def test_unparsable_file_stops_the_ingest(spark, scratch_dir):
         f.write(b"\x1f\x8b this is not gzip")
     with pytest.raises(Exception):
         bronze_batch_ingest(spark, {"uf": bad}, os.path.join(scratch_dir, "lake"), "2024-07-01", "t")
+
+
+def test_a_stopped_rerun_leaves_the_snapshot_and_a_faulty_one_is_undone(spark, scratch_dir):
+    from indicia.sources import read_snapshot, replaced_snapshots, roll_back_snapshot, write_snapshot
+
+    read = lambda date="2024-07-01": sorted(r.id for r in read_snapshot(spark, scratch_dir, "t", date).collect())
+    write_snapshot(spark.range(5), scratch_dir, "t", "2024-07-01")
+    write_snapshot(spark.range(9), scratch_dir, "t", "2024-07-02")
+    with pytest.raises(Exception, match="stopped"):
+        failing = spark.range(100, 108, numPartitions=4).selectExpr("if(id < 106, id, raise_error('stopped')) AS id")
+        write_snapshot(failing, scratch_dir, "t", "2024-07-01")
+    assert read() == [0, 1, 2, 3, 4] and replaced_snapshots(spark, scratch_dir, "t", "2024-07-01") == []
+    write_snapshot(spark.range(2), scratch_dir, "t", "2024-07-01")
+    write_snapshot(spark.range(0), scratch_dir, "t", "2024-07-01")
+    assert read() == []
+    first, second = replaced_snapshots(spark, scratch_dir, "t", "2024-07-01")
+    assert roll_back_snapshot(spark, scratch_dir, "t", "2024-07-01") == second and read() == [0, 1]
+    roll_back_snapshot(spark, scratch_dir, "t", "2024-07-01", first)
+    assert read() == [0, 1, 2, 3, 4] and read("2024-07-02") == list(range(9))
+    with pytest.raises(ValueError, match="no such earlier delivery"):
+        roll_back_snapshot(spark, scratch_dir, "t", "2024-07-02")
