@@ -4,12 +4,9 @@ from indicia.monitoring.alarms import (
     INGEST_ALARM,
     QUALITY_ALARM,
     alarm_ingest,
-    alarm_ingest_stream,
     alarm_quality,
-    alarm_quality_stream,
     alarm_state_history,
     hourly_alarm,
-    hourly_alarm_stream,
 )
 from indicia.monitoring.metrics import (
     METRIC_SCHEMA,
@@ -28,13 +25,10 @@ __all__ = [
     "PRODUCTION_NAMESPACE",
     "QUALITY_ALARM",
     "alarm_ingest",
-    "alarm_ingest_stream",
     "alarm_quality",
-    "alarm_quality_stream",
     "alarm_state_history",
     "append_points",
     "hourly_alarm",
-    "hourly_alarm_stream",
     "hourly_rollup",
     "ingest_metric_rows",
     "ingest_metrics_wide",

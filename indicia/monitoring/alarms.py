@@ -85,52 +85,24 @@ def alarm_state_history(points: DataFrame, namespace: str = PRODUCTION_NAMESPACE
             .select("alarm_name", "e.hour_start", "e.state"))
 
 
-def hourly_alarm_stream(points: DataFrame, metric: str, stat: str, op: str, threshold: float,
-                        stat_name: str, namespace: str = PRODUCTION_NAMESPACE,
-                        lateness: str = "2 hours") -> DataFrame:
-    """The hourly alarm over a stream of metric points.
-
-    Run it in ``update`` output mode: each trigger re-emits the hours whose
-    statistic changed, so an hour fires as soon as its points arrive (append
-    mode would hold every hour back until the watermark passes it).  The
-    watermark bounds the state kept per hour; points later than
-    ``lateness`` are left to the batch evaluation over the metric table.
-    """
-    hour = F.window("ts", "1 hour")
-    g = (points.where((F.col("namespace") == F.lit(namespace)) & (F.col("metric_name") == F.lit(metric)))
-         .withWatermark("ts", lateness)
-         .groupBy(hour.alias("w"))
-         .agg(F.count(F.lit(1)).alias("points"), _STATS[stat]("value").alias(stat_name)))
-    return g.select(F.col("w.start").alias("hour_start"), "points", stat_name,
-                    F.coalesce(_OPS[op](F.col(stat_name), F.lit(threshold)), F.lit(False))
-                    .alias("firing"))
-
-
-def alarm_quality_stream(points: DataFrame, namespace: str = PRODUCTION_NAMESPACE,
-                         lateness: str = "2 hours") -> DataFrame:
-    """Quality alarm over a metric stream (see :func:`hourly_alarm_stream`)."""
-    _, metric, stat, op, thr, col = QUALITY_ALARM
-    return hourly_alarm_stream(points, metric, stat, op, thr, col, namespace, lateness)
-
-
-def alarm_ingest_stream(points: DataFrame, namespace: str = PRODUCTION_NAMESPACE,
-                        lateness: str = "2 hours") -> DataFrame:
-    """Ingest alarm over a metric stream (see :func:`hourly_alarm_stream`)."""
-    _, metric, stat, op, thr, col = INGEST_ALARM
-    return hourly_alarm_stream(points, metric, stat, op, thr, col, namespace, lateness)
-
-
 _UPDATE = ("alarm_name string, namespace string, hour long, batch_id long, points long, value double, state string, "
            "previous_state string")
 _HOUR_STATE = "points long, value double, state string"
 
 
+def _gathered(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One row per alarm, namespace, hour and delivery batch among the points of each frame."""
+    keys = ["alarm_name", "namespace", "hour", "batch_id"]
+    for frame in batches:
+        yield frame.groupby(keys, dropna=False)["value"].agg(["size", "sum", "min"]).reset_index().rename(columns={"size": "points"})
+
+
 def _revise(key: tuple, frames: Iterator[pd.DataFrame], known: GroupState) -> Iterator[pd.DataFrame]:
     """One row for each delivery batch that brings points of an alarm's hour."""
     name, namespace, hour = key
     _, _, stat, op, threshold, _ = QUALITY_ALARM if name == QUALITY_ALARM[0] else INGEST_ALARM
-    parts = [frame.groupby("batch_id")["value"].agg(["size", stat]) for frame in frames]
-    batches = pd.concat(parts).groupby(level=0).agg({"size": "sum", stat: stat}).sort_index()
+    parts = [frame.groupby("batch_id").agg({"points": "sum", stat: stat}) for frame in frames]
+    batches = pd.concat(parts).groupby(level=0).agg({"points": "sum", stat: stat}).sort_index()
     points, value, state = known.get if known.exists else (0, None, None)
     out = []
     for batch, size, brought in batches.itertuples():
@@ -155,7 +127,10 @@ def alarm_updates(deliveries: DataFrame) -> DataFrame:
         F.col("metric_name") == INGEST_ALARM[1], INGEST_ALARM[0])
     points = deliveries.select(name.alias("alarm_name"), "namespace", F.floor(F.unix_seconds("ts") / 3600).alias("hour"),
                                "batch_id", "value").where("alarm_name is not null")
-    updates = points.groupBy("alarm_name", "namespace", "hour").applyInPandasWithState(
+    # An hour may hold a large share of all points, so they are added up before they meet in its group.
+    gathered = points.mapInPandas(_gathered, "alarm_name string, namespace string, hour long, batch_id long, points long, "
+                                             "sum double, min double")
+    updates = gathered.groupBy("alarm_name", "namespace", "hour").applyInPandasWithState(
         _revise, _UPDATE, _HOUR_STATE, "append", GroupStateTimeout.NoTimeout)
     return updates.select("alarm_name", "namespace", F.timestamp_seconds(F.col("hour") * 3600).alias("hour_start"),
                           "batch_id", "points", "value", "state", "previous_state")

@@ -1,19 +1,14 @@
-"""Metric points and alarms: the worked hours, the state history, a stream."""
+"""Metric points and alarms: the worked hours, the state history."""
 
 from __future__ import annotations
 
 import datetime as dt
-import os
-
-import pyarrow as pa
-import pyarrow.parquet as pq
 
 from support import assert_same_rows
 from indicia.monitoring import (
     METRIC_SCHEMA,
     alarm_ingest,
     alarm_quality,
-    alarm_quality_stream,
     alarm_state_history,
     quality_metric_rows,
     to_points,
@@ -72,34 +67,3 @@ def test_quality_metrics_rate(spark):
     assert rows["QualidadeTaxaSucesso"] == 0.0
     pts = to_points(quality_metric_rows(verdicts), NS, H)
     assert pts.where("dimensions is not null").count() == 0 and pts.count() == 3
-
-
-def test_quality_alarm_on_a_stream_matches_batch(spark, scratch_dir):
-    source = os.path.join(scratch_dir, "points")
-    os.makedirs(source)
-    batch = worked(spark)
-    rows = batch.collect()
-    schema = pa.schema([("namespace", pa.string()), ("metric_name", pa.string()),
-                        ("value", pa.float64()), ("unit", pa.string()),
-                        ("ts", pa.timestamp("us", "UTC")),
-                        ("dimensions", pa.map_(pa.string(), pa.string()))])
-    for i, part in enumerate([rows[:4], rows[4:]]):
-        cols = {
-            "namespace": [r["namespace"] for r in part],
-            "metric_name": [r["metric_name"] for r in part],
-            "value": [r["value"] for r in part],
-            "unit": [r["unit"] for r in part],
-            "ts": [r["ts"].replace(tzinfo=dt.timezone.utc) for r in part],
-            "dimensions": [list(r["dimensions"].items()) if r["dimensions"] else None for r in part],
-        }
-        pq.write_table(pa.table(cols, schema=schema), os.path.join(source, f"part-{i}.parquet"))
-    stream = spark.readStream.schema(METRIC_SCHEMA).option("maxFilesPerTrigger", 1).parquet(source)
-    q = (alarm_quality_stream(stream, lateness="1 day").writeStream.outputMode("update")
-         .format("memory").queryName("quality_alarm_test").trigger(availableNow=True).start())
-    q.awaitTermination()
-    # Update mode emits an hour again whenever it changes; the last emission wins.
-    got = spark.sql("SELECT * FROM quality_alarm_test").toPandas()
-    last = got.groupby("hour_start").last().reset_index()
-    want = alarm_quality(batch).toPandas()
-    assert sorted(zip(last.hour_start, last.points, last.firing)) == sorted(
-        zip(want.hour_start, want.points, want.firing))
