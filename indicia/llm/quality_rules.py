@@ -1,12 +1,14 @@
 """Quality rules whose cutoffs are chosen to reject few good documents, with a stated risk.
 
 Each rule scores a document; beyond its cutoff the document is rejected.  Labelled documents decide,
-per language and rule, how low the cutoff may go.  For a cutoff under test, let k of n good
-documents lie beyond it.  If rejecting more than a share a of good documents were the truth, seeing
-k or fewer would have the binomial probability P(Bin(n, a) <= k).  Cutoffs are tried from the
-mildest on, and the first whose probability exceeds d / (rules x strata) ends the search.  So with
-probability 1 - d or more, no language loses more than ``risk`` of its good documents to the rules
-together.  A language with too few labels gets no cutoff, and its documents pass.
+per language, how low the cutoffs may go.  The rules are tightened by turns, in an order that is fixed
+beforehand, and each step is tested on all that its cutoffs reject together.  Let k of n good documents
+be rejected.  If the true share were above a, seeing k or fewer would have the binomial probability
+P(Bin(n, a) <= k) at most.  The first step at which this exceeds d / strata ends the search.  A wrong
+step can only pass if the first wrong one does, so there is nothing to correct for the number of steps.
+With probability 1 - d or more, no language loses more than ``risk`` of its good documents to the rules
+together.  A language with too few labels (under 228 good ones, by default) gets no cutoff, and its
+documents pass.
 """
 
 from __future__ import annotations
@@ -109,30 +111,36 @@ def binomial_tail(k: int, n: int, p: float) -> float:
     return min(1.0, math.exp(log_term) * total)
 
 
+def tightening(rules: tuple[Rule, ...]) -> list[tuple[Rule, float]]:
+    """The order in which cutoffs are lowered: every rule's mildest first, then every rule's next."""
+    turns = max((len(rule.cutoffs) for rule in rules), default=0)
+    return [(rule, rule.cutoffs[turn]) for turn in range(turns) for rule in rules if turn < len(rule.cutoffs)]
+
+
 def fit_cutoffs(measured: DataFrame, labels: DataFrame, rules: tuple[Rule, ...], strata: tuple[str, ...],
                 risk: float = 0.02, doubt: float = 0.05) -> dict[tuple[str, str], float]:
     """(stratum, rule name): cutoff, for those that the labels support.
 
-    labels: (doc_id, quality), 1 for good documents; rows with a null count for nothing.  Among the
-    cutoffs that pass the test, the mildest that rejects the most bad documents is taken.  The counts
-    that come to the driver are one row per stratum; languages beyond ``strata`` share one.
+    labels: (doc_id, quality), 1 for good documents, 0 for bad ones; others count for nothing.  Among the
+    steps that pass the test, the mildest that rejects the most bad documents is taken.  The counts that
+    come to the driver are one row per stratum, label and step; languages beyond ``strata`` share one.
     """
-    counts = [F.count_if((F.col("quality") == good) & (rule.score > cut)).alias(f"{i}_{j}_{good}")
-              for i, rule in enumerate(rules) for j, cut in enumerate(rule.cutoffs) for good in (0, 1)]
-    rows = (measured.join(labels.select("doc_id", "quality").distinct(), "doc_id")
-            .groupBy(stratum(strata).alias("stratum"))
-            .agg(F.count_if(F.col("quality") == 1).alias("good"), *counts).collect())
-    level = doubt / (len(rules) * (len(strata) + 1))
-    chosen = {}
+    steps = tightening(rules)
+    rejected_at = F.coalesce(*(F.when(rule.score > cut, i) for i, (rule, cut) in enumerate(steps)), F.lit(len(steps)))
+    rows = (measured.join(labels.select("doc_id", "quality").filter("quality in (0, 1)").distinct(), "doc_id")
+            .groupBy(stratum(strata).alias("stratum"), "quality", rejected_at.alias("step")).count().collect())
+    counts = {}
     for row in rows:
-        for i, rule in enumerate(rules):
-            most = 0
-            for j, cut in enumerate(rule.cutoffs):
-                if not row["good"] or binomial_tail(row[f"{i}_{j}_1"], row["good"], risk / len(rules)) > level:
-                    break
-                if row[f"{i}_{j}_0"] > most:
-                    most = row[f"{i}_{j}_0"]
-                    chosen[row["stratum"], rule.name] = cut
+        counts.setdefault(row["stratum"], np.zeros((2, len(steps) + 1), dtype=np.int64))[row["quality"], row["step"]] = row["count"]
+    chosen = {}
+    for name, (bad, good) in counts.items():
+        rejected_bad, rejected_good, most = np.cumsum(bad), np.cumsum(good), 0
+        for i in range(len(steps)):
+            if binomial_tail(int(rejected_good[i]), int(good.sum()), risk) > doubt / (len(strata) + 1):
+                break
+            if rejected_bad[i] > most:
+                most = rejected_bad[i]
+                chosen |= {(name, rule.name): cut for rule, cut in steps[: i + 1]}
     return chosen
 
 
