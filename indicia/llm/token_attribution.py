@@ -36,9 +36,9 @@ def attribute(starts: np.ndarray, ends: np.ndarray, cuts: np.ndarray) -> tuple[n
 def count_tokens(documents: DataFrame, vocabulary: bytes) -> DataFrame:
     """(doc_id, section, n_bytes, n_tokens, n_crossing) for documents (doc_id, text, sections).
 
-    sections: array of (name, end), in order; each begins where the one before ends, the first at 0,
-    and ends are counted in code points.  Ends beyond the text or before an earlier end are moved to
-    it.  Text after the last section counts as a section named null.  Each token of a document counts
+    sections: array of (name, length), in order; each begins where the one before ends, the first at 0,
+    and lengths are counted in code points.  A section ends with the text at the latest; a negative length
+    counts as 0, a null one as all that is left.  Text after the last section counts as a section named null.  Each token of a document counts
     once, so the sections' counts add up to the document's.  n_crossing: those of the section's tokens
     that also reach into another.  A null text is empty, and so are its sections; null sections are
     none.
@@ -55,13 +55,16 @@ def count_tokens(documents: DataFrame, vocabulary: bytes) -> DataFrame:
             first_char = np.searchsorted(chars, bounds)
             docs, names, cuts = [], [], [0]
             for i, sections in enumerate(batch.column("sections").to_pylist()):
-                for name, end in [(x["name"], x["end"]) for x in sections or ()] + [(None, None)]:
-                    stop = first_char[i + 1] if end is None else min(first_char[i] + max(0, end), first_char[i + 1])
-                    at = max(cuts[-1], int(chars[stop]))
-                    if name is not None or end is not None or at > cuts[-1]:
-                        docs.append(i)
-                        names.append(name)
-                        cuts.append(at)
+                at, last = first_char[i], first_char[i + 1]
+                for section in sections or ():
+                    at = last if section["length"] is None else min(last, at + max(0, section["length"]))
+                    docs.append(i)
+                    names.append(section["name"])
+                    cuts.append(int(chars[at]))
+                if at < last:
+                    docs.append(i)
+                    names.append(None)
+                    cuts.append(int(chars[last]))
             cuts = np.array(cuts)
             section, crossing = attribute(token_ends - encoder.lengths[ids], token_ends, cuts)
             counts = (np.diff(cuts), np.bincount(section, minlength=len(docs)),
@@ -74,13 +77,13 @@ def count_tokens(documents: DataFrame, vocabulary: bytes) -> DataFrame:
     return documents.select("doc_id", "text", "sections").mapInArrow(count, _COUNTS)
 
 
-def preview_and_rest(text: Column, preview: int = 280) -> Column:
-    """Sections of a text: the characters that a preview shows, and all that follow."""
-    section = lambda name, end: F.struct(F.lit(name).alias("name"), end.cast("long").alias("end"))
-    return F.array(section("preview", F.least(F.length(text), F.lit(preview))), section("rest", F.length(text)))
+def paragraphs(text: Column) -> Column:
+    """Sections of a text: its lines, numbered from 1, each with the line break that ends it."""
+    return F.transform(F.split(text, "\n"), lambda line, i: F.struct(
+        (i + 1).cast("string").alias("name"), (F.length(line) + 1).cast("long").alias("length")))
 
 
 def section_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Tokens in the preview of every document and in its rest."""
-    documents = load(spark, source_dir, "documents").withColumn("sections", preview_and_rest(F.col("text")))
+    """Tokens in every paragraph of every document."""
+    documents = load(spark, source_dir, "documents").withColumn("sections", paragraphs(F.col("text")))
     return count_tokens(documents, read_vocabulary())

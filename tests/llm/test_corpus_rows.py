@@ -20,7 +20,7 @@ from indicia.llm.ngram_join import similar_documents
 from indicia.llm.packing import best_fit_decreasing, pack_documents
 from indicia.llm.secrets import BASE_RULES, Rule, scan_versions
 from indicia.llm.sharding import assign_shards, write_shards
-from indicia.llm.token_attribution import count_tokens
+from indicia.llm.token_attribution import count_tokens, paragraphs
 from indicia.llm.tokens import TokenEncoder, read_vocabulary
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -337,9 +337,9 @@ def test_best_fit_takes_the_fullest_row():
 
 def test_tokens_add_up_over_sections(spark):
     encoder = TokenEncoder(read_vocabulary())
-    cases = [("wonderful things", [("a", 2), ("b", 11), ("c", 99)]), ("漢字 text", [("a", 1)]), (None, [("a", 3)]), ("x", None)]
+    cases = [("wonderful things", [("a", 2), ("b", 9), ("c", 99)]), ("漢字 text", [("a", 1)]), (None, [("a", 3)]), ("x", None)]
     rows = [(i, t, s) for i, (t, s) in enumerate(cases)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, sections array<struct<name: string, end: long>>")
+    docs = spark.createDataFrame(rows, "doc_id long, text string, sections array<struct<name: string, length: long>>")
     counts = defaultdict(list)
     for r in count_tokens(docs, read_vocabulary()).collect():
         counts[r.doc_id].append((r.section, r.n_bytes, r.n_tokens))
@@ -347,3 +347,26 @@ def test_tokens_add_up_over_sections(spark):
         assert sum(n for _, _, n in counts[i]) == len(encoder._encoding.encode_ordinary(text or ""))
         assert sum(n for _, n, _ in counts[i]) == len((text or "").encode())
     assert [x for x, *_ in counts[0]] == ["a", "b", "c"] and counts[2] == [("a", 0, 0)] and counts[3][0][0] is None
+
+
+def test_each_token_counts_where_most_of_its_bytes_lie(spark):
+    """Paragraphs of random texts, counted token by token."""
+    encoding, draw = TokenEncoder(read_vocabulary())._encoding, random.Random(5)
+    pieces = ["\n", "\n\n", "  ", "wonderful", " things", "漢字", "é", "\n\n\n  \n", " 12345", ".\n"]
+    texts = ["".join(draw.choices(pieces, k=draw.randint(0, 60))) for _ in range(60)] + [None, "", "\n"]
+    expected = []
+    for i, text in enumerate(texts):
+        lines = [] if text is None else [x + "\n" for x in text.split("\n")]
+        owner = [n for n, line in enumerate(lines) for _ in line.encode()][: len((text or "").encode())]
+        tokens, crossing, at = [0] * len(lines), [0] * len(lines), 0
+        for token in encoding.encode_ordinary(text or ""):
+            held = owner[at : at + len(encoding.decode_single_token_bytes(token))]
+            at += len(held)
+            first = max(sorted(set(held)), key=held.count)
+            tokens[first] += 1
+            crossing[first] += len(set(held)) > 1
+        expected += [(i, str(n + 1), owner.count(n), tokens[n], crossing[n]) for n in range(len(lines))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = count_tokens(docs.withColumn("sections", paragraphs(F.col("text"))), read_vocabulary())
+    assert sorted(map(tuple, found.collect())) == sorted(expected)
+    assert sum(x[4] for x in expected) > 20
