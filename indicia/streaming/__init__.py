@@ -16,6 +16,7 @@ from indicia.streaming.landing import (
     MESSAGE_SCHEMA,
     compact_landing,
     land_batch,
+    landed_versions,
     read_batch_counts,
     read_landed,
     read_rejects,
@@ -31,6 +32,7 @@ __all__ = [
     "hourly_counts",
     "land_batch",
     "land_partitions",
+    "landed_versions",
     "latest_events",
     "parse_events",
     "read_batch_counts",
