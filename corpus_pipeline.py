@@ -16,6 +16,7 @@ from indicia.llm.mixing import mixed_documents
 from indicia.llm.ngram_join import similar_documents
 from indicia.llm.packing import pack_documents
 from indicia.llm.quality_rules import judge
+from indicia.llm.screening import screened
 from indicia.llm.tokens import read_vocabulary
 from indicia.session import load, work_dir
 
@@ -28,9 +29,11 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The first document of each class of near duplicates: five-word shingles, 0.8 or more alike."""
-    first = similar_documents(docs, k=5, percent=80).filter("doc_id = component_id").groupBy("doc_id").count()
-    once, repeated = (docs.join(first.filter(rows), "doc_id", "left_semi") for rows in ("count = 1", "count > 1"))
-    return once.union(repeated.dropDuplicates())
+    classes = similar_documents(docs, k=5, percent=80)
+    copies = classes.groupBy("doc_id", "component_id").count().filter("count > 1 or doc_id != component_id")
+    alone, others = (screened(docs, copies, listed) for listed in (False, True))
+    repeated = others.join(copies.filter("doc_id = component_id"), "doc_id", "left_semi").dropDuplicates()
+    return alone.union(others.join(copies, "doc_id", "left_anti")).union(repeated)
 
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
