@@ -53,6 +53,10 @@ def main(argv: list[str] | None = None) -> int:
     land.add_argument("--max-files", type=int, default=None)
     land.add_argument("--every", default=None, help="processing-time trigger, e.g. '1 minute'; "
                                                     "without it the query lands what is there and stops")
+    update = sub.add_parser("silver-update", help="municipal silver from what changed since an earlier date")
+    update.add_argument("--root", required=True)
+    update.add_argument("--since", required=True, help="date of the earlier snapshots, YYYY-MM-DD")
+    update.add_argument("--date", required=True, help="date to bring up to date, YYYY-MM-DD")
     compact = sub.add_parser("compact")
     compact.add_argument("--landing", required=True)
     args = parser.parse_args(argv)
@@ -65,6 +69,10 @@ def main(argv: list[str] | None = None) -> int:
         out = bronze_batch_ingest(spark, _manifest(args.manifest), args.root, args.date, args.origin)
     elif args.command == "silver":
         out = jobs.silver_refresh(spark, args.root, args.date)
+    elif args.command == "silver-update":
+        from indicia.plans.incremental import refresh_municipalities
+
+        out = refresh_municipalities(spark, args.root, args.since, args.date).groupBy("carried").count()
     elif args.command == "gold":
         out = jobs.gold_refresh(spark, args.root, args.date)
         for preview in jobs.gold_previews(spark, args.root, args.date).values():
