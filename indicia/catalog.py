@@ -19,6 +19,7 @@ from indicia.quality import (
     quality_report,
     quality_verdicts,
 )
+from indicia.quality.quarantine import quarantine
 from indicia.quality.suite import MUNICIPAL_KEY, STATE_KEY, municipal_references
 from indicia.session import (
     DELIVERIES_TABLE,
@@ -357,6 +358,13 @@ def snapshot_write_municipal(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_snapshot(spark, root, cleaning.MUNICIPAL_RESULTS, "2024-07-01")
 
 
+def municipal_row_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Municipal results not fit for use, with the reasons; both parts are stored for a date."""
+    rows = quarantine(load(spark, source_dir, MUNICIPAL_RESULTS_TABLE), work_dir(spark, "quarantine"), "2024-07-01",
+                      MUNICIPAL_KEY, required=["rede", "taxa_alfabetizacao"])
+    return rows.select("ano", "id_municipio", "rede", "nome_municipio", "taxa_alfabetizacao", "media_portugues",
+                       "reasons", "copies")
+
 
 # --- models -------------------------------------------------------------------
 
