@@ -97,17 +97,27 @@ def _gathered(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield frame.groupby(keys, dropna=False)["value"].agg(["size", "sum", "min"]).reset_index().rename(columns={"size": "points"})
 
 
+def _joined(stat: str, a: float, b: float) -> float:
+    """The statistic over two parts of an hour; the least value skips NaN."""
+    if stat == "sum":
+        return a + b
+    return b if a != a or b < a else a
+
+
 def _revise(key: tuple, frames: Iterator[pd.DataFrame], known: GroupState) -> Iterator[pd.DataFrame]:
     """One row for each delivery batch that brings points of an alarm's hour."""
     name, namespace, hour = key
     _, _, stat, op, threshold, _ = QUALITY_ALARM if name == QUALITY_ALARM[0] else INGEST_ALARM
-    parts = [frame.groupby("batch_id").agg({"points": "sum", stat: stat}) for frame in frames]
-    batches = pd.concat(parts).groupby(level=0).agg({"points": "sum", stat: stat}).sort_index()
+    batches: dict[int, tuple[int, float]] = {}
+    for frame in frames:
+        for batch, size, brought in zip(frame["batch_id"].tolist(), frame["points"].tolist(), frame[stat].tolist()):
+            before = batches.get(batch)
+            batches[batch] = (size, brought) if before is None else (before[0] + size, _joined(stat, before[1], brought))
     points, value, state = known.get if known.exists else (0, None, None)
     out = []
-    for batch, size, brought in batches.itertuples():
-        points += int(size)
-        value = float(brought) if value is None else float(value + brought if stat == "sum" else min(value, brought))
+    for batch, (size, brought) in sorted(batches.items()):
+        points += size
+        value = brought if value is None else _joined(stat, value, brought)
         previous, state = state, "ALARM" if _OPS[op](value, threshold) else "OK"
         out.append((name, namespace, hour, batch, points, value, state, previous))
     known.update((points, value, state))

@@ -7,13 +7,17 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import shutil
+from pathlib import Path
 
 import pytest
 
 from support import assert_same_rows
+from indicia import catalog
 from indicia.monitoring.alarms import run_alarm_updates
 from indicia.plans import analysis
 from indicia.sources import snapshot_changes, write_snapshot
+from indicia.streaming import MESSAGE_SCHEMA
 from indicia.streaming.envelope import with_measures
 
 NAN = float("nan")
@@ -70,6 +74,24 @@ def test_alarm_updates_over_files_and_restarts(spark, scratch_dir):
     assert_same_rows(found.collect(), want)
 
 
+def test_streams_read_tables_of_one_or_many_files(spark, scratch_dir):
+    start = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+    points = spark.createDataFrame([(i, "a", "IngestaoSucesso", 1.0, "None", start, None) for i in range(3)],
+                                   "batch_id long, namespace string, metric_name string, value double, unit string, "
+                                   "ts timestamp, dimensions map<string, string>")
+    body = '{"evento_id": "e%d", "timestamp": "2024-03-01T10:00:00", "dados": {"sigla_uf": "AA", "ano": 2024}}'
+    messages = spark.createDataFrame([(f"m{i}", start, None, None, body % i) for i in range(3)], MESSAGE_SCHEMA)
+    for rows, name in ((points, "metric_deliveries"), (messages, "queue_messages")):
+        rows.repartition(3).write.parquet(f"{scratch_dir}/many/{name}.parquet")
+        rows.coalesce(1).write.parquet(f"{scratch_dir}/parts/{name}")
+        (part,) = Path(f"{scratch_dir}/parts/{name}").glob("*.parquet")
+        Path(f"{scratch_dir}/one").mkdir(exist_ok=True)
+        shutil.copy(part, f"{scratch_dir}/one/{name}.parquet")
+    for source in (f"{scratch_dir}/one", f"{scratch_dir}/many"):
+        assert sorted(r.points for r in catalog.alarm_stream_updates(spark, source).collect()) == [1, 2, 3]
+        assert {r.message_id for r in catalog.stream_event_landing(spark, source).collect()} == {"m0", "m1", "m2"}
+
+
 def test_streamed_rates_weigh_pupils(spark):
     body = lambda rate, pupils, rede='"Total"': (
         '{"dados": {"rede": %s, "taxa_alfabetizacao": %s, "total_alunos_avaliados": %s}}' % (rede, rate, pupils))
