@@ -36,22 +36,13 @@ def infer_numeric_types(text: DataFrame) -> dict[str, T.DataType]:
     checks = []
     for i, c in enumerate(text.columns):
         col = F.col(f"`{c}`")
-        is_int = col.rlike(INTEGER_PATTERN) & col.try_cast("long").isNotNull()
-        checks.append(F.bool_and(col.isNull() | is_int).alias(f"i{i}"))
-        checks.append(F.bool_and(col.isNull() | col.rlike(DECIMAL_PATTERN)).alias(f"d{i}"))
-        checks.append(F.count(col).alias(f"n{i}"))
-    row = text.agg(*checks).first()
-    types: dict[str, T.DataType] = {}
-    for i, c in enumerate(text.columns):
-        if row[f"n{i}"] == 0:
-            types[c] = T.StringType()
-        elif row[f"i{i}"]:
-            types[c] = T.LongType()
-        elif row[f"d{i}"]:
-            types[c] = T.DoubleType()
-        else:
-            types[c] = T.StringType()
-    return types
+        # One small number per field, of which the largest decides: long, double, text.
+        whole = F.when(col.try_cast("long").isNotNull(), 0).otherwise(1)
+        rank = F.when(col.rlike(INTEGER_PATTERN), whole).when(col.rlike(DECIMAL_PATTERN), 1).otherwise(2)
+        checks.append(F.max(F.when(col.isNotNull(), rank)).alias(f"c{i}"))
+    ranks = text.agg(*checks).first()
+    types = {0: T.LongType(), 1: T.DoubleType(), 2: T.StringType(), None: T.StringType()}
+    return {c: types[rank] for c, rank in zip(text.columns, ranks)}
 
 
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None, *,
