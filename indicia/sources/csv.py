@@ -10,13 +10,17 @@ production job over known tables should do.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from indicia.functions.numeric import DECIMAL_PATTERN
 
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+# Most measures look like this; it is matched faster than the full pattern of decimal numbers.
+_FRACTION_PATTERN = r"^[+-]?[0-9]+[.][0-9]+$"
 
 
 def read_csv_text(spark: SparkSession, path: str, *, sep: str = ",",
@@ -31,18 +35,28 @@ def read_csv_text(spark: SparkSession, path: str, *, sep: str = ",",
             .csv(path))
 
 
-def infer_numeric_types(text: DataFrame) -> dict[str, T.DataType]:
-    """Decide long / double / string per column in one aggregate pass."""
-    checks = []
-    for i, c in enumerate(text.columns):
+def type_ranks(columns: list[str]) -> list[Column]:
+    """One aggregate per column, named c0, c1 and so on; ``ranked_types`` reads types from their values."""
+    ranks = []
+    for i, c in enumerate(columns):
         col = F.col(f"`{c}`")
         # One small number per field, of which the largest decides: long, double, text.
         whole = F.when(col.try_cast("long").isNotNull(), 0).otherwise(1)
-        rank = F.when(col.rlike(INTEGER_PATTERN), whole).when(col.rlike(DECIMAL_PATTERN), 1).otherwise(2)
-        checks.append(F.max(F.when(col.isNotNull(), rank)).alias(f"c{i}"))
-    ranks = text.agg(*checks).first()
+        rank = (F.when(col.rlike(_FRACTION_PATTERN), 1).when(col.rlike(INTEGER_PATTERN), whole)
+                .when(col.rlike(DECIMAL_PATTERN), 1).otherwise(2))
+        ranks.append(F.max(F.when(col.isNotNull(), rank)).alias(f"c{i}"))
+    return ranks
+
+
+def ranked_types(columns: list[str], ranks: Mapping[str, int | None]) -> dict[str, T.DataType]:
+    """The type of each column: long, double, or string (also if all its fields are empty)."""
     types = {0: T.LongType(), 1: T.DoubleType(), 2: T.StringType(), None: T.StringType()}
-    return {c: types[rank] for c, rank in zip(text.columns, ranks)}
+    return {c: types[ranks[f"c{i}"]] for i, c in enumerate(columns)}
+
+
+def infer_numeric_types(text: DataFrame) -> dict[str, T.DataType]:
+    """Decide long / double / string per column in one aggregate pass."""
+    return ranked_types(text.columns, text.agg(*type_ranks(text.columns)).first().asDict())
 
 
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None, *,

@@ -13,6 +13,7 @@ from indicia.sources import (
     bronze_batch_ingest,
     bronze_root,
     csv_scan,
+    infer_numeric_types,
     read_audit,
     read_snapshot,
     snapshot_history,
@@ -118,3 +119,10 @@ def test_a_stopped_rerun_leaves_the_snapshot_and_a_faulty_one_is_undone(spark, s
     assert read() == [0, 1, 2, 3, 4] and read("2024-07-02") == list(range(9))
     with pytest.raises(ValueError, match="no such earlier delivery"):
         roll_back_snapshot(spark, scratch_dir, "t", "2024-07-02")
+
+
+def test_inferred_types_of_numbers_in_every_notation(spark):
+    rows = [("1", "1.5", "+7", "9", "1.5", "1.5", None), ("-2", "2", "9223372036854775808", ".5e3", "1.5d", " 2.5", None)]
+    text = spark.createDataFrame(rows, "a string, b string, c string, d string, e string, f string, g string")
+    assert [t.simpleString() for t in infer_numeric_types(text).values()] == [
+        "bigint", "double", "double", "double", "string", "string", "string"]
